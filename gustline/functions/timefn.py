@@ -23,7 +23,7 @@ def _c(c: Column | str) -> Column:
 def parse_date_text(text: Column | str) -> Column:
     """Strict ``yyyy-MM-dd`` text to DATE; anything else (including 2024-02-30) gives NULL."""
     t = _c(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def label_minutes(info_time: Column | str) -> Column:

@@ -42,3 +42,12 @@ def clip(c: Column, lower: Column | float | None, upper: Column | float | None)
         hi = upper if isinstance(upper, Column) else F.lit(float(upper))
         out = F.when(hi.isNotNull() & (out > hi), hi).otherwise(out)
     return out
+
+
+def round_half_up(c: Column, digits: int) -> Column:
+    """Round half away from zero on the value's 12-decimal form, the same on every engine.
+
+    Rounding a double directly depends on its binary expansion (6.405 is stored as
+    6.40499...); going through ``decimal(38, 12)`` first makes ties round as written.
+    """
+    return F.round(c.cast("decimal(38,12)"), digits).cast("double")

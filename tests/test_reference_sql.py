@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from gustline.plans import weather
+from gustline.plans import resampling, weather, weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -20,6 +20,25 @@ CASES = [
     (weather.city_mean_forecast, weather.CITY_MEAN_SQL),
     (weather.province_mean_forecast, weather.PROVINCE_MEAN_SQL),
     (weather.region_mean_forecast, weather.REGION_MEAN_SQL),
+    (wf.trim_warmup, wf.TRIM_WARMUP_SQL),
+    (wf.lead_days, wf.LEAD_DAYS_SQL),
+    (wf.calendar_features, wf.CALENDAR_FEATURES_SQL),
+    (wf.issue_profile, wf.ISSUE_PROFILE_SQL),
+    (wf.period_profile, wf.PERIOD_PROFILE_SQL),
+    (wf.attach_labels_to_weather, wf.ATTACH_LABELS_TO_WEATHER_SQL),
+    (wf.combine_wind_solar_scopes, wf.COMBINE_WIND_SOLAR_SCOPES_SQL),
+    (wf.pivot_city_measures, wf.PIVOT_CITY_MEASURES_SQL),
+    (wf.weight_by_city_capacity, wf.WEIGHT_BY_CITY_CAPACITY_SQL),
+    (wf.pair_differences, wf.PAIR_DIFFERENCES_SQL),
+    (wf.solar_terms, wf.SOLAR_TERMS_SQL),
+    (wf.wind_lags, wf.WIND_LAGS_SQL),
+    (wf.radiation_ramps, wf.RADIATION_RAMPS_SQL),
+    (resampling.to_96_points, resampling.TO_96_POINTS_SQL),
+    (resampling.resample_days, resampling.RESAMPLE_DAYS_SQL),
+    (resampling.resample_days_flat, resampling.RESAMPLE_DAYS_FLAT_SQL),
+    (resampling.densify_hourly, resampling.DENSIFY_HOURLY_SQL),
+    (resampling.deaccumulate, resampling.DEACCUMULATE_SQL),
+    (resampling.instant_precipitation, resampling.INSTANT_PRECIPITATION_SQL),
 ]
 
 
