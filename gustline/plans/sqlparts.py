@@ -21,7 +21,7 @@ lw AS (SELECT * FROM wc QUALIFY row_number() OVER (
 
 # Market documents with typed label time and parsed value; then the newest per key.
 MARKET_PARSED = r"""md AS (
-  SELECT doc_id, market, measure, area, update_time,
+  SELECT doc_id, market, measure, area, update_time, info_time,
     CASE WHEN regexp_full_match(info_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
           AND regexp_full_match(info_time, '[0-9]{2}:[0-9]{2}')
           AND ((CAST(substr(info_time, 1, 2) AS INT) <= 23 AND CAST(substr(info_time, 4, 2) AS INT) <= 59)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from gustline.plans import resampling, weather, weather_features as wf
+from gustline.plans import market, resampling, weather, weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -39,6 +39,19 @@ CASES = [
     (resampling.densify_hourly, resampling.DENSIFY_HOURLY_SQL),
     (resampling.deaccumulate, resampling.DEACCUMULATE_SQL),
     (resampling.instant_precipitation, resampling.INSTANT_PRECIPITATION_SQL),
+    (market.ingest_market_values, market.INGEST_MARKET_VALUES_SQL),
+    (market.normalise_market_values, market.NORMALISE_MARKET_VALUES_SQL),
+    (market.parse_market_time, market.PARSE_MARKET_TIME_SQL),
+    (market.slot_index, market.SLOT_INDEX_SQL),
+    (market.shift_time, market.SHIFT_TIME_SQL),
+    (market.latest_market_revision, market.LATEST_MARKET_REVISION_SQL),
+    (market.check_cadence, market.CHECK_CADENCE_SQL),
+    (market.align_market_measures, market.ALIGN_MARKET_MEASURES_SQL),
+    (market.filter_training_labels, market.FILTER_TRAINING_LABELS_SQL),
+    (market.interpolate_gaps, market.INTERPOLATE_GAPS_SQL),
+    (market.fill_edges, market.FILL_EDGES_SQL),
+    (market.latest_capacity, market.LATEST_CAPACITY_SQL),
+    (market.rescale_to_capacity, market.RESCALE_TO_CAPACITY_SQL),
 ]
 
 
