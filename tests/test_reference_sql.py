@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from gustline.plans import market, resampling, weather, weather_features as wf
+from gustline.plans import market, model_prep as mp, quality, resampling, weather, weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -52,6 +52,21 @@ CASES = [
     (market.fill_edges, market.FILL_EDGES_SQL),
     (market.latest_capacity, market.LATEST_CAPACITY_SQL),
     (market.rescale_to_capacity, market.RESCALE_TO_CAPACITY_SQL),
+    (quality.flag_negative, quality.FLAG_NEGATIVE_SQL),
+    (quality.flag_jumps, quality.FLAG_JUMPS_SQL),
+    (quality.flag_frozen, quality.FLAG_FROZEN_SQL),
+    (quality.fit_power_curve, quality.FIT_POWER_CURVE_SQL),
+    (quality.flag_power_curve, quality.FLAG_POWER_CURVE_SQL),
+    (quality.flag_night_output, quality.FLAG_NIGHT_OUTPUT_SQL),
+    (quality.clean_labels, quality.CLEAN_LABELS_SQL),
+    (quality.anomaly_summary, quality.ANOMALY_SUMMARY_SQL),
+    (mp.split_by_time, mp.SPLIT_BY_TIME_SQL),
+    (mp.standardise, mp.STANDARDISE_SQL),
+    (mp.recency_weights, mp.RECENCY_WEIGHTS_SQL),
+    (mp.power_band_weights, mp.POWER_BAND_WEIGHTS_SQL),
+    (mp.sequence_samples, mp.SEQUENCE_SAMPLES_SQL),
+    (mp.score_sequences, mp.SCORE_SEQUENCES_SQL),
+    (mp.temporal_importance, mp.TEMPORAL_IMPORTANCE_SQL),
 ]
 
 
