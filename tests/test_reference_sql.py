@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from gustline.plans import market, model_prep as mp, quality, resampling, weather, weather_features as wf
+from gustline.plans import market, model_prep as mp, publishing as pub, quality, resampling, weather
+from gustline.plans import weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -67,6 +68,18 @@ CASES = [
     (mp.sequence_samples, mp.SEQUENCE_SAMPLES_SQL),
     (mp.score_sequences, mp.SCORE_SEQUENCES_SQL),
     (mp.temporal_importance, mp.TEMPORAL_IMPORTANCE_SQL),
+    (pub.upsert_published_forecast, pub.UPSERT_PUBLISHED_FORECAST_SQL),
+    (pub.publish_forecast_wide, pub.PUBLISH_FORECAST_WIDE_SQL),
+    (pub.publish_forecast_long, pub.PUBLISH_FORECAST_LONG_SQL),
+    (pub.update_or_delete_forecasts, pub.UPDATE_OR_DELETE_FORECASTS_SQL),
+    (pub.append_forecast_rows, pub.APPEND_FORECAST_ROWS_SQL),
+    (pub.export_forecast_files, pub.EXPORT_FORECAST_FILES_SQL),
+    (pub.bound_forecast_capacity, pub.BOUND_FORECAST_CAPACITY_SQL),
+    (pub.interval_end_label, pub.INTERVAL_END_LABEL_SQL),
+    (pub.merge_target_forecasts, pub.MERGE_TARGET_FORECASTS_SQL),
+    (pub.zero_solar_night, pub.ZERO_SOLAR_NIGHT_SQL),
+    (pub.tag_holidays, pub.TAG_HOLIDAYS_SQL),
+    (pub.next_period, pub.NEXT_PERIOD_SQL),
 ]
 
 
