@@ -6,7 +6,7 @@ import pytest
 
 from conftest import compare_with_sql
 from gustline.plans import market, model_prep as mp, publishing as pub, quality, resampling, weather
-from gustline.plans import weather_features as wf
+from gustline.plans import evaluation as ev, weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -80,6 +80,15 @@ CASES = [
     (pub.zero_solar_night, pub.ZERO_SOLAR_NIGHT_SQL),
     (pub.tag_holidays, pub.TAG_HOLIDAYS_SQL),
     (pub.next_period, pub.NEXT_PERIOD_SQL),
+    (ev.floored_accuracy, ev.FLOORED_ACCURACY_SQL),
+    (ev.error_metrics, ev.ERROR_METRICS_SQL),
+    (ev.error_by_quantile, ev.ERROR_BY_QUANTILE_SQL),
+    (ev.rolling_backtest, ev.ROLLING_BACKTEST_SQL),
+    (ev.daily_errors, ev.DAILY_ERRORS_SQL),
+    (ev.worst_days, ev.WORST_DAYS_SQL),
+    (ev.business_loss, ev.BUSINESS_LOSS_SQL),
+    (ev.profile_drift, ev.PROFILE_DRIFT_SQL),
+    (ev.accuracy_by_lead, ev.ACCURACY_BY_LEAD_SQL),
 ]
 
 
