@@ -119,8 +119,11 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints; jobs land their tables under it."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder "
-                           "(or pass an explicit output path)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder "
+                               "(or pass an explicit output path)")
+        d = f"{warehouse.rstrip('/')}/gustline_work"
     return d.rstrip("/")
 
 
