@@ -6,7 +6,7 @@ import pytest
 
 from conftest import compare_with_sql
 from gustline.plans import market, model_prep as mp, publishing as pub, quality, resampling, weather
-from gustline.plans import evaluation as ev, weather_features as wf
+from gustline.plans import evaluation as ev, graph, postprocess as post, weather_features as wf
 
 CASES = [
     (weather.latest_city_wind_quarter_hour, weather.LATEST_CITY_WIND_QUARTER_HOUR_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (weather.city_mean_forecast, weather.CITY_MEAN_SQL),
     (weather.province_mean_forecast, weather.PROVINCE_MEAN_SQL),
     (weather.region_mean_forecast, weather.REGION_MEAN_SQL),
+    (weather.load_weather_forecast, weather.LOAD_WEATHER_FORECAST_SQL),
     (wf.trim_warmup, wf.TRIM_WARMUP_SQL),
     (wf.lead_days, wf.LEAD_DAYS_SQL),
     (wf.calendar_features, wf.CALENDAR_FEATURES_SQL),
@@ -89,6 +90,10 @@ CASES = [
     (ev.business_loss, ev.BUSINESS_LOSS_SQL),
     (ev.profile_drift, ev.PROFILE_DRIFT_SQL),
     (ev.accuracy_by_lead, ev.ACCURACY_BY_LEAD_SQL),
+    (post.smooth_gaussian, post.SMOOTH_GAUSSIAN_SQL),
+    (post.smooth_daytime, post.SMOOTH_DAYTIME_SQL),
+    (graph.site_correlation, graph.SITE_CORRELATION_SQL),
+    (graph.correlation_graph, graph.CORRELATION_GRAPH_SQL),
 ]
 
 
@@ -97,3 +102,19 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     compare_with_sql(spark, data_dir, job(spark, data_dir), sql)
+
+
+def test_savgol_weights_match_known_values():
+    from gustline.operators.smoothing import savgol_matrix
+
+    h = savgol_matrix(11, 2)
+    assert [round(x * 429) for x in h[5]] == [-36, 9, 44, 69, 84, 89, 84, 69, 44, 9, -36]
+    assert [round(x * 143) for x in h[0]] == [83, 54, 30, 11, -3, -12, -16, -15, -9, 2, 18]
+
+
+def test_gaussian_keeps_constant_series(spark):
+    from gustline.operators.smoothing import gaussian_smooth
+
+    df = spark.createDataFrame([("a", i, 5.0) for i in range(10)], "k string, t int, v double")
+    out = gaussian_smooth(df, ["k"], "t", "v", "s").collect()
+    assert all(abs(r["s"] - 5.0) < 1e-9 for r in out)
