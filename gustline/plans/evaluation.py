@@ -147,7 +147,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, lead: int = 1, folds: i
     res = pts.groupBy(*SERIES, "fold").agg(F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time"),
                                            *metrics)
     res = res.select(*SERIES, "fold", "first_time", "last_time", "n", "mae", "rmse", "bias", "r2", "accuracy")
-    base = out_dir or f"{tables.work_dir(spark)}/backtest"
+    base = out_dir or tables.job_dir(spark, "backtest", data_dir)
     pts.select(*SERIES, "fold", F.col("date_time").alias("timestamp"), F.col("a").alias("actual"),
                F.col("f").alias("predicted"), _e().alias("error")).write.mode("overwrite").parquet(f"{base}/points")
     res.write.mode("overwrite").parquet(f"{base}/folds")

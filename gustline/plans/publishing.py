@@ -32,8 +32,8 @@ def _scalar(df: DataFrame, expr):
     return df.agg(expr.alias("x")).first()["x"]
 
 
-def _snapshot_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or f"{tables.work_dir(spark)}/{name}"
+def _snapshot_dir(spark: SparkSession, out_dir: str | None, name: str, data_dir: str) -> str:
+    return out_dir or tables.job_dir(spark, name, data_dir)
 
 
 def upsert_published_forecast(spark: SparkSession, data_dir: str, cutoff=None,
@@ -51,7 +51,7 @@ def upsert_published_forecast(spark: SparkSession, data_dir: str, cutoff=None,
     t_col = F.lit(t).cast("timestamp_ntz")
     existing = latest_rows(raw.where(F.col("update_time") < t_col))
     batch = latest_rows(raw.where(F.col("update_time") >= t_col))
-    base = _snapshot_dir(spark, out_dir, "published_forecast")
+    base = _snapshot_dir(spark, out_dir, "published_forecast", data_dir)
     existing.write.mode("overwrite").parquet(f"{base}/v0")
     v0 = spark.read.schema(SCHEMAS["power_forecast"]).parquet(f"{base}/v0")
     merged = table_ops.upsert(v0, batch, FORECAST_KEY, ["data_version", "update_time", "value", "comment"],
@@ -81,7 +81,7 @@ def apply_forecast_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     """Apply the ordered change batch to the latest published forecasts and snapshot the result."""
     base = latest_published(spark, data_dir).select(*FORECAST_KEY, "value", "comment")
     out = table_ops.apply_changes(base, tables.changes(spark, data_dir), FORECAST_KEY)
-    path = f"{_snapshot_dir(spark, out_dir, 'forecast_changes_applied')}/snapshot"
+    path = f"{_snapshot_dir(spark, out_dir, 'forecast_changes_applied', data_dir)}/snapshot"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*FORECAST_KEY, "value", "comment", "last_seq")
 
@@ -105,7 +105,7 @@ def publish_forecast_wide(spark: SparkSession, data_dir: str, run_time=None, tas
                    round_half_up(F.col("_solar"), 4).alias("solar"),
                    round_half_up(F.col("_wind") + F.col("_solar"), 4).alias("total"),
                    F.lit(rt).cast("timestamp_ntz").alias("update_time"), F.lit(task_name).alias("task"))
-    out.write.mode("append").parquet(f"{_snapshot_dir(spark, out_dir, 'published_wide')}/table")
+    out.write.mode("append").parquet(f"{_snapshot_dir(spark, out_dir, 'published_wide', data_dir)}/table")
     return out
 
 
@@ -167,7 +167,7 @@ def update_or_delete_forecasts(spark: SparkSession, data_dir: str, area: str | N
     cond = (F.col("area") == a) & (F.col("target") == target) & (F.col("date_time") >= start) & (F.col("date_time") < end)
     kept = table_ops.delete_where(lp, cond)
     out = table_ops.update_or_insert(kept, key, {"value": float(value), "update_time": rt}, FORECAST_COLUMNS)
-    path = f"{_snapshot_dir(spark, out_dir, 'forecast_update_delete')}/snapshot"
+    path = f"{_snapshot_dir(spark, out_dir, 'forecast_update_delete', data_dir)}/snapshot"
     out.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["power_forecast"]).parquet(path)
 
@@ -198,7 +198,7 @@ def append_forecast_rows(spark: SparkSession, data_dir: str, split_date=None, ou
     """
     raw = tables.forecasts(spark, data_dir)
     d = split_date if split_date is not None else _scalar(raw, F.max("version"))
-    path = f"{_snapshot_dir(spark, out_dir, 'appended_forecast')}/table"
+    path = f"{_snapshot_dir(spark, out_dir, 'appended_forecast', data_dir)}/table"
     raw.where(F.col("version") < F.lit(d)).write.mode("overwrite").parquet(path)
     batch = raw.where(F.col("version") >= F.lit(d)).select(*reversed(FORECAST_COLUMNS))
     append_by_name(spark, batch, path)
@@ -237,7 +237,7 @@ def export_forecast_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Export the latest published forecasts as CSV (with header) and JSON lines, read both back
     with the export schema and check they equal the exported rows exactly."""
     lp = latest_published(spark, data_dir).select(*FORECAST_COLUMNS)
-    base = _snapshot_dir(spark, out_dir, "forecast_export")
+    base = _snapshot_dir(spark, out_dir, "forecast_export", data_dir)
     lp.write.mode("overwrite").options(**EXPORT_CSV_OPTIONS).csv(f"{base}/csv")
     lp.write.mode("overwrite").option("timestampNTZFormat", EXPORT_CSV_OPTIONS["timestampNTZFormat"]) \
         .option("ignoreNullFields", "false").json(f"{base}/json")

@@ -127,6 +127,18 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Default output folder of a job: ``<work dir>/<name>/<hash of the input folder>``.
+
+    Keying by input keeps runs over different inputs from mixing their landed tables,
+    checkpoints and snapshots, while reruns over the same input reuse (and replace) them.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{digest}"
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
