@@ -103,3 +103,20 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     """Published forecasts reduced to one row per key: newest update, ties to greatest id."""
     return newest(forecasts, ["area", "target", "market", "date_time", "version"],
                   ["update_time", "forecast_id"])
+
+
+def latest_by_scope(weighted: DataFrame, scope_keys: Sequence[str] = ("scope_name",), mode: str = "latest",
+                    level: str | None = None, level_col: str = "meteo_scope") -> DataFrame:
+    """Issue selection on tables keyed by a scope instead of a station (pre-weighted forecasts).
+
+    ``mode="latest"``: newest issue, then newest revision, per (scope, valid time);
+    ``mode="each_issue"``: newest revision per (scope, valid time, issue). ``level`` keeps one
+    scope level (for example city or province) before ranking.
+    """
+    df = weighted if level is None else weighted.where(F.col(level_col) == level)
+    keys = [*scope_keys, "date_time"]
+    if mode == "latest":
+        return newest(df, keys, ["version", "update_time"])
+    if mode == "each_issue":
+        return newest(df, [*keys, "version"], ["update_time"])
+    raise ValueError(f"unknown mode {mode!r}")

@@ -25,7 +25,7 @@ from gustline.operators.aggregate import city_mean
 from gustline.operators.resample import upsample
 from gustline.operators.smoothing import gaussian_smooth
 from gustline.plans.features import (CALENDAR, CITY_TERMS, area_cities, default_area, default_split, feature_frame,
-                                     label_frame, time_split)
+                                     label_frame, select_features, time_split)
 from gustline.plans.model_prep import band_weight
 from gustline.sources import tables
 from gustline.sources.tables import MODEL_MEASURES
@@ -150,7 +150,8 @@ def train_power_model(spark: SparkSession, data_dir: str, area: str | None = Non
     if start_date is None and end_date is None:
         lo, train_end, _ = default_split(spark, data_dir)
         start_date, end_date = lo, train_end
-    feats, names = feature_frame(spark, data_dir, a, start_date, end_date)
+    feats, all_names = feature_frame(spark, data_dir, a, start_date, end_date)
+    names = select_features(all_names, target)
     lab = label_frame(spark, data_dir, a, target, clean=True)
     store = model_store(spark, data_dir, model_dir)
     rows = feats.join(lab, ["area", "date_time"]).where(day_range_filter("date_time", start_date, end_date))
@@ -252,8 +253,9 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
     outs = []
     for target in targets:
         model, meta = _model_for(spark, data_dir, store, a, target)
-        if meta["feature_width"] != len(names):
-            raise ValueError(f"model expects {meta['feature_width']} features, the data gives {len(names)}")
+        used = select_features(names, target)
+        if meta["feature_width"] != len(used):
+            raise ValueError(f"model expects {meta['feature_width']} features, the data gives {len(used)}")
         scored = model.transform(x).select("area", "date_time", "prediction")
         outs.append(_finish(spark, data_dir, a, target, scored).withColumn("target", F.lit(target)))
     pred = outs[0]
