@@ -26,15 +26,16 @@ def jumps(df: DataFrame, keys: Sequence[str], time: str, value: str, limit: floa
 
 
 def frozen(df: DataFrame, keys: Sequence[str], time: str, value: str, window: int = 12,
-           floor: float = 100.0) -> Column:
+           floor: float = 100.0, min_rows: int = 1) -> Column:
     """value > floor and every value of the trailing ``window`` rows (fewer at the start) equal.
 
     Equality is tested as min == max, which is exact for decimals where a float deviation
-    test is not.
+    test is not. ``min_rows`` > 1 leaves rows whose trailing window is shorter unflagged.
     """
     w = Window.partitionBy(*keys).orderBy(time).rowsBetween(-(window - 1), Window.currentRow)
     same = F.min(value).over(w) == F.max(value).over(w)
-    return F.coalesce((F.col(value) > floor) & same, F.lit(False))
+    enough = F.count(F.lit(1)).over(w) >= min_rows
+    return F.coalesce((F.col(value) > floor) & same & enough, F.lit(False))
 
 
 def power_coefficient(usable: DataFrame, key: str = "area", exact: bool = True,

@@ -133,3 +133,14 @@ def test_graph_with_negative_correlation(spark):
     edges = {(r["src"], r["dst"]): r["weight"] for r in graph.correlation_edges(nodes, corr, data).collect()}
     assert abs(edges[("a", "b")] - 0.5) < 1e-12 and abs(edges[("b", "a")] - 0.5) < 1e-12
     assert edges[("a", "a")] == 0.15 and edges[("b", "b")] == 0.15
+
+
+def test_frozen_min_rows_and_contiguity(spark, sf01):
+    from gustline.plans import model_prep
+
+    fz = spark.createDataFrame([("a", i, 200.0) for i in range(3)], "area string, t int, value double")
+    flags = [r["f"] for r in fz.select("t", quality.frozen(fz, ["area"], "t", "value", min_rows=2).alias("f"))
+             .orderBy("t").collect()]
+    assert flags == [False, True, True]
+    every = model_prep.sequence_samples(spark, sf01).count()
+    assert 0 < model_prep.sequence_samples(spark, sf01, contiguous=True).count() <= every
