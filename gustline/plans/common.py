@@ -14,15 +14,18 @@ from gustline.sources import tables
 
 
 def latest_weather(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None,
-                   start_date=None, end_date=None) -> DataFrame:
-    """Latest-issue station rows, optionally limited to whole days of valid time.
+                   start_date=None, end_date=None, province: str | None = None) -> DataFrame:
+    """Latest-issue station rows, optionally limited to whole days of valid time and a province.
 
-    The day filter and the column list are applied before the ranking window so that the
-    scan reads only what is needed and the filter reaches Parquet.
+    The filters and the column list are applied before the ranking window, so the scan reads
+    only what is needed and the filters reach Parquet; a filter placed after the window could
+    not be pushed below it, since the window is partitioned by station and hour.
     """
     w = tables.weather(spark, data_dir)
     if start_date is not None or end_date is not None:
         w = w.where(day_range_filter("date_time", start_date, end_date))
+    if province is not None:
+        w = w.where(F.col("province") == province)
     if columns is not None:
         keep = list(dict.fromkeys(["station_code", "date_time", "version", "update_time", *columns]))
         w = w.select(*keep)
@@ -31,11 +34,11 @@ def latest_weather(spark: SparkSession, data_dir: str, columns: Sequence[str] |
 
 def city_hourly(spark: SparkSession, data_dir: str, measures: Sequence[str],
                 keys: Sequence[str] = ("city", "date_time"), start_date=None, end_date=None,
-                with_issue: bool = False) -> DataFrame:
+                with_issue: bool = False, province: str | None = None) -> DataFrame:
     """Hourly city values of ``measures`` from latest-issue stations (NULL stations count 0)."""
     extra = [k for k in keys if k not in ("date_time",)]
     cols = list(dict.fromkeys([*extra, *measures, *(["version_diff"] if with_issue else [])]))
-    lw = latest_weather(spark, data_dir, cols, start_date, end_date)
+    lw = latest_weather(spark, data_dir, cols, start_date, end_date, province)
     return city_mean(lw, measures, keys, with_issue=with_issue)
 
 

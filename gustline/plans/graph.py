@@ -36,11 +36,16 @@ SELECT p.province, p.src, p.dst, CASE WHEN s.n IS NULL OR s.n < 2 OR s.vx <= 1e-
 FROM p LEFT JOIN s USING (province, src, dst)"""
 
 
-def correlation_graph(spark: SparkSession, data_dir: str, threshold: float = 0.45) -> DataFrame:
-    """Each province's weighted city graph from wind forecast correlation and wind capacity."""
-    city = city_hourly(spark, data_dir, ["windspeed_100m"], ("province", "city", "date_time"))
+def correlation_graph(spark: SparkSession, data_dir: str, threshold: float = 0.45,
+                      province: str | None = None) -> DataFrame:
+    """Each province's weighted city graph from wind forecast correlation and wind capacity.
+
+    ``province`` builds one province's graph, filtering before the station ranking."""
+    city = city_hourly(spark, data_dir, ["windspeed_100m"], ("province", "city", "date_time"), province=province)
     corr = g.pair_correlation(city, "windspeed_100m")
     nodes = tables.cities(spark, data_dir).select("province", "city", F.col("wind_weight_mw").alias("cap"))
+    if province is not None:
+        nodes = nodes.where(F.col("province") == province)
     has_data = city.where(F.col("windspeed_100m").isNotNull()).select("province", "city").distinct()
     return g.correlation_edges(nodes, corr, has_data, threshold)
 

@@ -167,7 +167,7 @@ def train_power_model(spark: SparkSession, data_dir: str, area: str | None = Non
                          F.avg(F.abs(F.lit(mean_label) - F.col("label"))).alias("mae_baseline"),
                          accuracy_col().alias("accuracy_valid")).first()
     version = _version(rows)
-    graph_edges = correlation_graph(spark, data_dir).where(F.col("province") == a)
+    graph_edges = correlation_graph(spark, data_dir, province=a)
     order = spark.createDataFrame(list(enumerate(names)), "position int, feature string")
     points = backtest_points(model, rows)
     meta = {"label": f"day_ahead_{target}", "market": "day_ahead", "task": "daily", "area": a, "version": version,
