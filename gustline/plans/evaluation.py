@@ -147,16 +147,16 @@ def rolling_backtest(spark: SparkSession, data_dir: str, lead: int = 1, folds: i
     res = pts.groupBy(*SERIES, "fold").agg(F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time"),
                                            *metrics)
     res = res.select(*SERIES, "fold", "first_time", "last_time", "n", "mae", "rmse", "bias", "r2", "accuracy")
-    base = out_dir or tables.job_dir(spark, "backtest", data_dir)
+    base = tables.run_dir(out_dir or tables.job_dir(spark, "backtest", data_dir))
     pts.select(*SERIES, "fold", F.col("date_time").alias("timestamp"), F.col("a").alias("actual"),
-               F.col("f").alias("predicted"), _e().alias("error")).write.mode("overwrite").parquet(f"{base}/points")
-    res.write.mode("overwrite").parquet(f"{base}/folds")
+               F.col("f").alias("predicted"), _e().alias("error")).write.parquet(f"{base}/points")
+    res.write.parquet(f"{base}/folds")
     folds_back = spark.read.parquet(f"{base}/folds")
     folds_back.groupBy(*SERIES).agg(F.avg("accuracy").alias("accuracy_mean"), F.stddev_pop("accuracy").alias("accuracy_sd"),
                                     F.min("accuracy").alias("accuracy_min"), F.max("accuracy").alias("accuracy_max"),
                                     F.avg("r2").alias("r2_mean"), F.avg("mae").alias("mae_mean"),
                                     F.avg("rmse").alias("rmse_mean")) \
-        .write.mode("overwrite").parquet(f"{base}/summary")
+        .write.parquet(f"{base}/summary")
     return folds_back
 
 

@@ -38,22 +38,30 @@ def model_store(spark: SparkSession, data_dir: str, model_dir: str | None) -> st
 
 
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a durable cut of the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to a fresh folder under ``path`` and read it back: a durable cut of the
+    lineage that survives lost executors (unlike a local checkpoint)."""
+    target = tables.run_dir(path)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def save_model(spark: SparkSession, store: str, model: PipelineModel, meta: dict,
                side_tables: dict[str, DataFrame]) -> str:
     """Save a model with its side tables under the store and add it to the manifest."""
-    path = f"{store}/{meta['label']}/{meta['market']}/{meta['task']}/{meta['area']}/{meta['version']}"
-    model.write().overwrite().save(f"{path}/model")
+    path = tables.run_dir(f"{store}/{meta['label']}/{meta['market']}/{meta['task']}/{meta['area']}/{meta['version']}")
+    model.write().save(f"{path}/model")
     for name, df in side_tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        df.write.parquet(f"{path}/{name}")
+    from gustline.streaming.latest import path_exists
+
+    seq = 1
+    if path_exists(spark, f"{store}/manifest"):
+        seq = (spark.read.option("mergeSchema", "true").parquet(f"{store}/manifest").count()) + 1
     row = {**{k: meta[k] for k in MANIFEST_COLUMNS if k != "path"}, "path": path}
-    spark.createDataFrame([tuple(row[c] for c in MANIFEST_COLUMNS)],
+    spark.createDataFrame([(*[row[c] for c in MANIFEST_COLUMNS], seq)],
                           "label string, market string, task string, area string, version string, path string, "
-                          "feature_width int, n_train bigint").write.mode("append").parquet(f"{store}/manifest")
+                          "feature_width int, n_train bigint, saved_seq bigint") \
+        .write.mode("append").parquet(f"{store}/manifest")
     return path
 
 
@@ -61,19 +69,19 @@ def load_model(spark: SparkSession, store: str, label: str, market: str, task: s
                version: str | None = None, strict: bool = False):
     """(model, manifest row) of the exact ``version`` or, unless ``strict``, the newest match.
 
-    Returns (None, None) when nothing matches.
+    Among saves of one version the latest save wins. Returns (None, None) when nothing matches.
     """
     from gustline.streaming.latest import path_exists
 
     if not path_exists(spark, f"{store}/manifest"):
         return None, None
-    m = spark.read.parquet(f"{store}/manifest").where(
+    m = spark.read.option("mergeSchema", "true").parquet(f"{store}/manifest").where(
         (F.col("label") == label) & (F.col("market") == market) & (F.col("task") == task) & (F.col("area") == area))
     if version is not None:
         exact = m.where(F.col("version") == version)
         if strict or exact.limit(1).count():
             m = exact
-    row = m.orderBy(F.col("version").desc()).limit(1).collect()
+    row = m.orderBy(F.col("version").desc(), F.col("saved_seq").desc_nulls_last()).limit(1).collect()
     if not row:
         return None, None
     return PipelineModel.load(f"{row[0]['path']}/model"), row[0]
@@ -248,7 +256,7 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
         F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"), F.expr("INTERVAL 15 MINUTES"))).alias("date_time"))
     x = series.fill_edges(grid.join(feats, ["area", "date_time"], "left"), ["area"], "date_time", names, 0.0)
     store = model_store(spark, data_dir, model_dir)
-    base = tables.job_dir(spark, "daily_forecast", data_dir)
+    base = tables.run_dir(tables.job_dir(spark, "daily_forecast", data_dir))
     x = materialise(spark, x, f"{base}/_features")
     outs = []
     for target in targets:
@@ -269,13 +277,13 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
     out = smooth.join(act.withColumnRenamed("label", "actual"), ["area", "target", "date_time"], "left") \
         .select("area", "target", "date_time", "prediction", "prediction_smooth", "actual")
     out = materialise(spark, out, f"{base}/forecast")
-    out.write.mode("overwrite").option("header", "true").csv(f"{base}/forecast_csv")
+    out.write.option("header", "true").csv(f"{base}/forecast_csv")
     pairs = out.where(F.col("actual").isNotNull()).select("area", "target", F.col("prediction").alias("f"),
                                                             F.col("actual").alias("a"))
     from gustline.plans.evaluation import floored_mean_accuracy, metric_columns
 
     pairs.groupBy("area", "target").agg(*metric_columns(), floored_mean_accuracy().alias("floored_accuracy")) \
-        .write.mode("overwrite").parquet(f"{base}/metrics")
+        .write.parquet(f"{base}/metrics")
     edges = pairs.groupBy("area", "target").agg(F.percentile("a", F.array(*[F.lit(q) for q in QUANTILES])).alias("e"))
     qb = pairs.join(edges, ["area", "target"])
     b = F.when(F.col("a") <= F.col("e")[1], 1)
@@ -283,7 +291,7 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
         b = b.when(F.col("a") <= F.col("e")[k], k)
     qb.withColumn("bin", b.otherwise(5)).groupBy("area", "target", "bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae")) \
-        .write.mode("overwrite").parquet(f"{base}/quantile_errors")
+        .write.parquet(f"{base}/quantile_errors")
     return out
 
 
@@ -350,8 +358,8 @@ def forecast_long_term(spark: SparkSession, data_dir: str, task: str = "ten_days
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
-    base = tables.job_dir(spark, f"long_term_{task}", data_dir)
+    base = tables.run_dir(tables.job_dir(spark, f"long_term_{task}", data_dir))
     out = materialise(spark, out, f"{base}/profile_long")
     out.groupBy("area", "slot", "period_start", "period_end").pivot("target", list(targets)).agg(F.first("prediction")) \
-        .write.mode("overwrite").parquet(f"{base}/profile")
+        .write.parquet(f"{base}/profile")
     return out

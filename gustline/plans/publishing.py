@@ -33,7 +33,8 @@ def _scalar(df: DataFrame, expr):
 
 
 def _snapshot_dir(spark: SparkSession, out_dir: str | None, name: str, data_dir: str) -> str:
-    return out_dir or tables.job_dir(spark, name, data_dir)
+    """A fresh snapshot folder of this run under ``out_dir`` or the job's work folder."""
+    return tables.run_dir(out_dir or tables.job_dir(spark, name, data_dir))
 
 
 def upsert_published_forecast(spark: SparkSession, data_dir: str, cutoff=None,
@@ -52,11 +53,11 @@ def upsert_published_forecast(spark: SparkSession, data_dir: str, cutoff=None,
     existing = latest_rows(raw.where(F.col("update_time") < t_col))
     batch = latest_rows(raw.where(F.col("update_time") >= t_col))
     base = _snapshot_dir(spark, out_dir, "published_forecast", data_dir)
-    existing.write.mode("overwrite").parquet(f"{base}/v0")
+    existing.write.parquet(f"{base}/v0")
     v0 = spark.read.schema(SCHEMAS["power_forecast"]).parquet(f"{base}/v0")
     merged = table_ops.upsert(v0, batch, FORECAST_KEY, ["data_version", "update_time", "value", "comment"],
                               FORECAST_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{base}/v1")
+    merged.write.parquet(f"{base}/v1")
     return spark.read.schema(SCHEMAS["power_forecast"]).parquet(f"{base}/v1").select(*FORECAST_COLUMNS)
 
 
@@ -82,7 +83,7 @@ def apply_forecast_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     base = latest_published(spark, data_dir).select(*FORECAST_KEY, "value", "comment")
     out = table_ops.apply_changes(base, tables.changes(spark, data_dir), FORECAST_KEY)
     path = f"{_snapshot_dir(spark, out_dir, 'forecast_changes_applied', data_dir)}/snapshot"
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path).select(*FORECAST_KEY, "value", "comment", "last_seq")
 
 
@@ -168,7 +169,7 @@ def update_or_delete_forecasts(spark: SparkSession, data_dir: str, area: str | N
     kept = table_ops.delete_where(lp, cond)
     out = table_ops.update_or_insert(kept, key, {"value": float(value), "update_time": rt}, FORECAST_COLUMNS)
     path = f"{_snapshot_dir(spark, out_dir, 'forecast_update_delete', data_dir)}/snapshot"
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.schema(SCHEMAS["power_forecast"]).parquet(path)
 
 
@@ -199,7 +200,7 @@ def append_forecast_rows(spark: SparkSession, data_dir: str, split_date=None, ou
     raw = tables.forecasts(spark, data_dir)
     d = split_date if split_date is not None else _scalar(raw, F.max("version"))
     path = f"{_snapshot_dir(spark, out_dir, 'appended_forecast', data_dir)}/table"
-    raw.where(F.col("version") < F.lit(d)).write.mode("overwrite").parquet(path)
+    raw.where(F.col("version") < F.lit(d)).write.parquet(path)
     batch = raw.where(F.col("version") >= F.lit(d)).select(*reversed(FORECAST_COLUMNS))
     append_by_name(spark, batch, path)
     return spark.read.schema(SCHEMAS["power_forecast"]).parquet(path)
@@ -238,8 +239,8 @@ def export_forecast_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     with the export schema and check they equal the exported rows exactly."""
     lp = latest_published(spark, data_dir).select(*FORECAST_COLUMNS)
     base = _snapshot_dir(spark, out_dir, "forecast_export", data_dir)
-    lp.write.mode("overwrite").options(**EXPORT_CSV_OPTIONS).csv(f"{base}/csv")
-    lp.write.mode("overwrite").option("timestampNTZFormat", EXPORT_CSV_OPTIONS["timestampNTZFormat"]) \
+    lp.write.options(**EXPORT_CSV_OPTIONS).csv(f"{base}/csv")
+    lp.write.option("timestampNTZFormat", EXPORT_CSV_OPTIONS["timestampNTZFormat"]) \
         .option("ignoreNullFields", "false").json(f"{base}/json")
     schema: T.StructType = SCHEMAS["power_forecast"]
     csv_back = spark.read.schema(schema).options(**EXPORT_CSV_OPTIONS).csv(f"{base}/csv")

@@ -57,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_for
     return r.options(**(options or {})).csv(path)
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite",
+def write_files(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as CSV (with header) or JSON lines, optionally partitioned."""
     w = df.write.mode(mode)
@@ -99,11 +99,14 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def write_forecast_table(df: DataFrame, name: str, key: Sequence[str], order: Sequence[str],
                          partition_col: str = "date_time", exist_ok: bool = True) -> DataFrame:
-    """Publish ``df`` as a catalog table with one row per ``key`` (the first by ``order``),
-    partitioned by the date of ``partition_col``. Fails if the table exists and not ``exist_ok``."""
+    """Publish ``df`` as a new catalog table with one row per ``key`` (the first by ``order``),
+    partitioned by the date of ``partition_col``. An existing table is left as it is and
+    returned when ``exist_ok``; otherwise it fails the call."""
     spark = df.sparkSession
-    if table_exists(spark, name) and not exist_ok:
-        raise ValueError(f"table {name} exists")
+    if table_exists(spark, name):
+        if not exist_ok:
+            raise ValueError(f"table {name} exists")
+        return spark.table(name)
     one = newest(df, key, order).withColumn("day", F.to_date(partition_col))
-    one.write.mode("overwrite").partitionBy("day").saveAsTable(name)
+    one.write.partitionBy("day").saveAsTable(name)
     return spark.table(name)

@@ -139,6 +139,13 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/{name}/{digest}"
 
 
+def run_dir(base: str) -> str:
+    """A fresh folder under ``base`` for one run's outputs, so no run writes over another's."""
+    import uuid
+
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -45,9 +45,10 @@ def test_daily_prediction_bounds_and_grid(spark, sf01, store):
 def test_prediction_fails_on_feature_width(spark, sf01, store):
     _, meta = models.load_model(spark, store, "day_ahead_wind", "day_ahead", "daily", meta_area(spark, sf01))
     spark.createDataFrame([("day_ahead_wind", "day_ahead", "daily", meta["area"], "99990101T0000", meta["path"],
-                            int(meta["feature_width"]) + 1, 1)],
+                            int(meta["feature_width"]) + 1, 1, 99)],
                           "label string, market string, task string, area string, version string, path string, "
-                          "feature_width int, n_train bigint").write.mode("append").parquet(f"{store}/manifest")
+                          "feature_width int, n_train bigint, saved_seq bigint") \
+        .write.mode("append").parquet(f"{store}/manifest")
     with pytest.raises(ValueError):
         models.predict_power_daily(spark, sf01, targets=("wind",), model_dir=store)
 

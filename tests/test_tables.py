@@ -99,4 +99,4 @@ def test_ingest_rerun_gives_same_table(spark, odd, tmp_path):
     first = sorted(tuple(r) for r in ingest_market_values(spark, odd, out).collect())
     second = sorted(tuple(r) for r in ingest_market_values(spark, odd, out).collect())
     assert first == second
-    assert spark.read.parquet(f"{out}/quarantine").count() >= 0
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/quarantine").count() >= 0
