@@ -9,7 +9,6 @@ windows only ever deal with SQL NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.functions.values import nan_to_null
@@ -145,10 +144,3 @@ def run_dir(base: str) -> str:
 
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
