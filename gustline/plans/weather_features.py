@@ -342,3 +342,14 @@ c AS (SELECT city, date_time, sum(shortwave_radiation_instant) / count(*) AS rad
 l AS (SELECT *, lag(radiation, 4) OVER w AS lag_4, lag(radiation, 12) OVER w AS lag_12 FROM c
       WINDOW w AS (PARTITION BY city ORDER BY date_time))""") + """
 SELECT city, date_time, radiation, lag_4, lag_12, radiation - lag_4 AS ramp_4, radiation - lag_12 AS ramp_12 FROM l"""
+
+
+def _fill(col: str) -> str:
+    w = "PARTITION BY city ORDER BY date_time"
+    return (f"coalesce({col}, last_value({col} IGNORE NULLS) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+            f"first_value({col} IGNORE NULLS) OVER ({w} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS {col}")
+
+
+# Prediction mode of the wind lags: incomplete lags filled forward, then backward, then with 0.
+WIND_LAGS_PREDICT_SQL = WIND_LAGS_SQL.split("SELECT * FROM l WHERE")[0] + \
+    "SELECT city, date_time, windspeed_100m, " + ", ".join(_fill(f"lag_{k}") for k in WIND_LAGS) + " FROM l"

@@ -118,3 +118,9 @@ def test_gaussian_keeps_constant_series(spark):
     df = spark.createDataFrame([("a", i, 5.0) for i in range(10)], "k string, t int, v double")
     out = gaussian_smooth(df, ["k"], "t", "v", "s").collect()
     assert all(abs(r["s"] - 5.0) < 1e-9 for r in out)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_wind_lags_predict_mode(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    compare_with_sql(spark, data_dir, wf.wind_lags(spark, data_dir, mode="predict"), wf.WIND_LAGS_PREDICT_SQL)
