@@ -4,6 +4,8 @@ Texts are equal when they are identical after lower-casing A to Z. A null text c
 null and empty texts form one group. Of each group the row with the largest id stays (null ids count
 as smallest). A group may hold any share of the rows: counts are pre-aggregated, and the byte
 comparison spreads a group's rows over `salts` cells, each of which gets one copy of the kept text.
+The digest is that of the text in lower case of every alphabet, which is quick to compute; texts that
+differ only in the case of accented letters share it and are told apart by the comparison.
 """
 
 from __future__ import annotations
@@ -31,44 +33,44 @@ def content_hash(text: Column) -> Column:
     return F.md5(text)
 
 
-def compare_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = SALTS,
-                   hashed: Callable[[Column], Column] = content_hash) -> DataFrame:
-    """Each input row as (row, id, digest, keep_id, group_size, clash).
+def _with_digests(documents: DataFrame, id_column: str, text_column: str, salts: int,
+                  hashed: Callable[[Column], Column]) -> DataFrame:
+    rows = documents.select(F.struct("*").alias("row"))
+    cell = F.coalesce(F.pmod(F.xxhash64(F.col("row")[id_column]), F.lit(salts)), F.lit(0))
+    return rows.select("row", F.col("row")[id_column].alias("id"),
+                       hashed(F.lower(text_or_empty(F.col("row")[text_column]))).alias("digest"), cell.alias("cell"))
 
-    group_size counts the rows with the digest and keep_id is their largest id, both null where there is
-    one row only. clash is null where the text equals that of keep_id; else it is the row's own text.
-    """
-    rows = documents.select(F.struct("*").alias("row")).select(
-        "row", hashed(_body(text_column)).alias("digest"),
-        F.pmod(F.xxhash64(F.col("row")[id_column]), F.lit(salts)).alias("cell"))
-    row_id = F.col("row")[id_column]
-    cells = rows.groupBy("digest", "cell").agg(F.count("*").alias("n"), F.max(row_id).alias("last_id"))
-    groups = (cells.groupBy("digest").agg(F.sum("n").alias("group_size"), F.max("last_id").alias("keep_id"))
-              .where("group_size > 1"))
-    homes = groups.withColumn("cell", F.pmod(F.xxhash64("keep_id"), F.lit(salts)))
-    kept_texts = (rows.join(homes, ["digest", "cell"]).where(row_id.eqNullSafe(F.col("keep_id")))
-                  .groupBy("digest", "keep_id", "group_size").agg(F.min(_body(text_column)).alias("kept_body")))
-    return (rows.join(cells.select("digest", "cell").join(kept_texts, "digest"), ["digest", "cell"], "left")
-            .select("row", row_id.alias("id"), "digest", "keep_id", "group_size",
-                    F.when(_body(text_column) != F.col("kept_body"), _body(text_column)).alias("clash")))
 
+def shared_digests(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = SALTS,
+                   hashed: Callable[[Column], Column] = content_hash) -> tuple[DataFrame, DataFrame]:
+    """The cells of digests that several rows share, and those rows as (row, id, digest, cell, body, group, keep_id, group_size).
 
-def _body(text_column: str) -> Column:
-    return ascii_lower(text_or_empty(F.col("row")[text_column]))
+    group is null where a row's text equals that of the digest's largest id, else the text itself. The rows
+    are written to the checkpoint folder, since several steps read them.
+    """
+    cells = (_with_digests(documents.select(id_column, text_column), id_column, text_column, salts, hashed)
+             .groupBy("digest", "cell").agg(F.count("*").alias("n"), F.max("id").alias("last_id")))
+    digests = cells.groupBy("digest").agg(F.sum("n").alias("n"), F.max("last_id").alias("last_id")).where("n > 1").drop("n")
+    shared = cells.select("digest", "cell").join(digests, "digest").checkpoint()
+    rows = (_with_digests(documents, id_column, text_column, salts, hashed).join(shared, ["digest", "cell"])
+            .withColumn("body", ascii_lower(text_or_empty(F.col("row")[text_column]))).checkpoint())
+    first = (rows.where(F.col("id").eqNullSafe(F.col("last_id"))).groupBy("digest").agg(F.min("body").alias("first_body")))
+    rows = rows.join(shared.select("digest", "cell").join(first, "digest"), ["digest", "cell"]).withColumn(
+        "group", F.when(F.col("body") != F.col("first_body"), F.col("body"))).drop("first_body", "last_id")
+    sizes = rows.groupBy("digest", "group", "cell").agg(F.count("*").alias("n"), F.max("id").alias("keep_id"))
+    sizes = sizes.groupBy("digest", "group").agg(F.sum("n").alias("group_size"), F.max("keep_id").alias("keep_id"))
+    same = F.col("rows.group").eqNullSafe(F.col("sizes.group")) & (F.col("rows.digest") == F.col("sizes.digest"))
+    return shared, rows.alias("rows").join(sizes.alias("sizes"), same).select("rows.*", "keep_id", "group_size")
 
 
 def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """(id, keep_id, group_size, text_sha256) of each row; repeated rows stay separate and count separately."""
-    rows = (compare_copies(documents.select(id_column, text_column), id_column, text_column, **options)
-            .select("id", "digest", "keep_id", "group_size", "clash", F.sha2(_body(text_column), 256).alias("text_sha256")))
-    own = rows.where("clash IS NOT NULL").groupBy("digest", "clash").agg(
-        F.count("*").alias("own_size"), F.max("id").alias("own_keep"))
-    moved = own.groupBy("digest").agg(F.sum("own_size").alias("moved"))
-    clashes = F.col("clash").isNotNull()
-    return (rows.join(moved, "digest", "left").join(own, ["digest", "clash"], "left")
-            .select("id", F.when(clashes, F.col("own_keep")).otherwise(F.coalesce("keep_id", "id")).alias("keep_id"),
-                    F.when(clashes, F.col("own_size"))
-                    .otherwise(F.coalesce("group_size", F.lit(1)) - F.coalesce("moved", F.lit(0))).alias("group_size"),
+    thin = documents.select(id_column, text_column)
+    rows = thin.select(F.col(id_column).alias("id"), F.sha2(ascii_lower(text_or_empty(text_column)), 256).alias("text_sha256"))
+    _, shared = shared_digests(thin, id_column, text_column, **options)
+    groups = (shared.select(F.col("id").alias("shared_id"), F.sha2("body", 256).alias("sha"), "keep_id", "group_size").distinct())
+    return (rows.join(groups, F.col("id").eqNullSafe(F.col("shared_id")) & (F.col("text_sha256") == F.col("sha")), "left")
+            .select("id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                     "text_sha256"))
 
 
@@ -81,9 +83,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, all columns unchanged, with one row of each group of equal texts; repeated rows leave one too."""
-    rows = compare_copies(documents, id_column, text_column)
-    single = rows.where("group_size IS NULL")
-    shared = (rows.where("group_size IS NOT NULL")
-              .where(F.col("id").eqNullSafe(F.col("keep_id")) | F.col("clash").isNotNull())
-              .groupBy("digest", "clash").agg(F.max_by("row", F.coalesce("id", F.lit(-2**63))).alias("row")))
-    return single.select("row.*").unionByName(shared.select("row.*"))
+    cells, shared = shared_digests(documents, id_column, text_column)
+    single = _with_digests(documents, id_column, text_column, SALTS, content_hash).join(cells, ["digest", "cell"], "left_anti")
+    kept = (shared.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest", "group")
+            .agg(F.first("row").alias("row")))
+    return single.select("row.*").unionByName(kept.select("row.*"))

@@ -22,7 +22,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character, accented letters too, as it is."""
-    return F.translate(text, UPPER, LOWER)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def words(text: Column) -> Column:
