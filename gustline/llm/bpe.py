@@ -28,8 +28,8 @@ from gustline.llm.text import read_table, text_or_empty
 
 #: The characters that the split pattern of the public rank files takes as white space.
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Pre-tokens kept with their ids in one Python worker, and characters scanned at once.
-CACHED_PIECES, CHUNK_CHARS = 400_000, 1_000_000
+#: Pre-tokens kept with their ids in one Python worker; characters scanned and ids decoded at once.
+CACHED_PIECES, CHUNK_CHARS, CHUNK_IDS = 400_000, 1_000_000, 250_000
 
 LETTER, NUMBER, OTHER, SPACE_INSIDE, SPACE_BEFORE_WORD, LAST_SPACE, QUOTE_1, QUOTE_2 = range(8)
 IN_WORD, IN_NUMBER, IN_OTHER, IN_SPACE, AFTER_SPACE, AFTER_LAST, ONE_LEFT, TWO_LEFT, CONTRACTED = range(9)
@@ -195,11 +195,18 @@ class ByteBpe:
         ids = np.array(cache.ids, np.int32)[_runs(ends[places], lengths)]
         return ids, totals[np.searchsorted(points, text_ends)] - totals[np.searchsorted(points, text_starts)]
 
-    def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all texts, joined, and where each text's bytes start; the inverse of encode()."""
-        lengths = self._ends[ids + 1] - self._ends[ids]
-        totals = np.concatenate([[0], lengths.cumsum()])
-        return self._bytes[_runs(self._ends[ids], lengths)], totals[starts]
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+        """The bytes of each text, from the joined ids and where each text's ids start; the inverse of encode()."""
+        first = 0
+        while first < len(starts) - 1:
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHUNK_IDS, side="right")) - 1)
+            part = ids[starts[first]:starts[last]]
+            lengths = self._ends[part + 1] - self._ends[part]
+            totals = np.concatenate([[0], lengths.cumsum()])
+            data = self._bytes[_runs(self._ends[part], lengths)].tobytes()
+            bounds = totals[starts[first:last + 1] - starts[first]].tolist()
+            yield from (data[a:b] for a, b in zip(bounds, bounds[1:]))
+            first = last
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -260,9 +267,7 @@ class Vocabulary:
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
             starts = np.asarray(lists.offsets) - lists.offsets[0].as_py()
-            joined, bounds = self.bpe().decode(np.asarray(lists.flatten()), starts)
-            data, bounds = joined.tobytes(), bounds.tolist()
-            return pa.array([data[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())
+            return pa.array(self.bpe().decode(np.asarray(lists.flatten()), starts), pa.binary())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
