@@ -88,7 +88,10 @@ def quality_ledger(documents: DataFrame, text_column: str = "text", rules: list[
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return rows.withColumn("failed", failed)
+    # inline() keeps later filters on the ledger from being merged into the expressions above, where a text
+    # would be split again for each of its words.
+    values = [name for name in rows.columns if name not in ("row", "lines")]
+    return rows.select("row", F.inline(F.array(F.struct(*values, failed.alias("failed")))))
 
 
 def policy_mask(policy: str, rules: list[tuple[str, str]] = RULES) -> int:
