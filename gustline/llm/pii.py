@@ -27,8 +27,8 @@ PATTERNS = {
 #: A quick test that a text without any match mostly fails.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 #: Characters around an entity in which terms count as near; the least share of a term's documents that must hold
-#: the entity near it; the least number of different surroundings; and how many terms may be broadcast.
-REACH, DISCLOSURE, SURROUNDINGS, BROADCAST_TERMS = 60, 0.5, 5, 100_000
+#: the entity near it; the least number of different surroundings; and how many rows may be broadcast.
+REACH, DISCLOSURE, SURROUNDINGS, BROADCAST_ROWS = 60, 0.5, 5, 100_000
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -81,29 +81,34 @@ def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold:
     found = texts.withColumn("span", F.explode(entity_spans(F.col("body"))))
     before = F.greatest(F.col("span.start") - REACH, F.lit(0))
     near = found.select(
-        F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
+        text_key(F.col("body")).alias("text_key"), F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
         F.substring("body", before + 1, F.col("span.start") - before).alias("left"),
         F.substring("body", F.col("span.end") + 1, F.lit(REACH)).alias("right"))
     whole_left, whole_right = F.regexp_replace("left", f"^{WORD_CLASS}+", ""), F.regexp_replace("right", f"{WORD_CLASS}+$", "")
-    near = near.select("entity", F.xxhash64("left", "right").alias("place"), F.explode(F.array_distinct(F.concat(
+    near = near.select("entity", "text_key", F.xxhash64("left", "right").alias("place"), F.explode(F.array_distinct(F.concat(
         words(whole_left), words(whole_right)))).alias("term"))
-    places = near.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
-    candidates = (places.groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("n").alias("together"))
-                  .where(F.col("places") >= surroundings).groupBy("term").agg(F.max("together").alias("together")).checkpoint())
+    places = near.groupBy("entity", "term", "place", "text_key").agg(F.count("*").alias("n")).checkpoint()
+    pairs = places.groupBy("entity", "term", "place").agg(F.sum("n").alias("n"))
+    pairs = (pairs.groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("n").alias("together"))
+             .where(F.col("places") >= surroundings).groupBy("term").agg(F.max("together").alias("together")))
+    # The texts that hold a term near any entity are fewer than all that hold it: common words are out already.
+    seen = places.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("seen"))
+    candidates = pairs.join(seen, "term").where(F.col("together") >= threshold * F.col("seen")).drop("seen").checkpoint()
     every = texts.select(F.explode(F.array_distinct(words(F.col("body")))).alias("term"))
     totals = every.join(_broadcast_if_small(candidates), "term").groupBy("term", "together").agg(F.count("*").alias("total"))
     return totals.where(F.col("together") >= threshold * F.col("total")).select("term").checkpoint()
 
 
-def _broadcast_if_small(terms: DataFrame) -> DataFrame:
-    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def terms_by_text(documents: DataFrame, terms: DataFrame, text_column: str = "text") -> DataFrame:
-    """(text_key, terms) of the texts that hold any of the terms."""
+    """(text_key, terms) of the texts that hold any of the terms, marked for broadcast if they are few."""
     text = text_or_empty(text_column)
     every = documents.select(text_key(text).alias("text_key"), F.explode(F.array_distinct(words(text))).alias("term"))
-    return every.join(_broadcast_if_small(terms), "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    held = every.join(_broadcast_if_small(terms), "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    return _broadcast_if_small(held.checkpoint())
 
 
 def text_key(text: Column) -> Column:
