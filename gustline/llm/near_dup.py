@@ -31,7 +31,7 @@ from gustline.llm.text import read_table
 
 #: Independent trees; levels that every document descends before nodes are counted; rows of a node that are
 #: compared in one task; levels after which the documents of a node are taken as alike; rows sent to every executor.
-TREES, FIRST_LEVELS, NODE_ROWS, LAST_LEVEL, BROADCAST_ROWS = 8, 2, 1000, 40, 500_000
+TREES, FIRST_LEVELS, NODE_ROWS, LAST_LEVEL, BROADCAST_ROWS = 8, 2, 4096, 40, 500_000
 
 
 def _descend(nodes: np.ndarray, signatures: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -128,43 +128,46 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _spanning_links(signatures: np.ndarray, least: float, linked=None) -> Iterator[tuple[int, int]]:
-    """Pairs that connect rows whose signatures agree in a share of at least `least`, without cycles.
+def _stars(ids: np.ndarray, signatures: np.ndarray, least: float, linked=None) -> tuple[np.ndarray, np.ndarray]:
+    """Each id that is connected to a smaller one, and the smallest id (the ids are in order) that it is connected to.
 
-    With `linked`, a pair counts only if linked(i, j) confirms it.
+    Rows are connected if their signatures agree in a share of at least `least` and, with `linked`, if
+    linked(i, j) confirms it. Rows that are connected already are not compared again.
     """
-    labels = np.arange(len(signatures))
-    for i in range(len(signatures) - 1):
-        alike = (signatures[i + 1:] == signatures[i]).mean(1)
+    labels = np.arange(len(ids))
+    for i in range(len(ids) - 1):
+        others = np.flatnonzero(labels[i + 1:] != labels[i]) + i + 1
+        alike = (signatures[others] == signatures[i]).mean(1)
         near = np.flatnonzero(alike >= least)
-        for j in (near[np.argsort(-alike[near], kind="stable")] + i + 1).tolist():
+        for j in others[near[np.argsort(-alike[near], kind="stable")]].tolist():
             if labels[i] != labels[j] and (linked is None or linked(i, j)):
-                yield i, j
-                labels[labels == labels[j]] = labels[i]
-
-
-def _link_batches(pairs: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[int, int]] = []
-    for pair in pairs:
-        held.append(pair)
-        if len(held) == 10_000:
+                low, high = sorted((labels[i], labels[j]))
+                labels[labels == high] = low
+    members = np.flatnonzero(labels != np.arange(len(ids)))
+    return ids[members], ids[labels[members]]
+
+
+def _link_batches(stars: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for star in stars:
+        if len(star[0]):
+            held.append(star)
+        if len(held) == 1000:
             yield _link_batch(held)
             held = []
-    yield _link_batch(held)
+    if held:
+        yield _link_batch(held)
 
 
-def _link_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _link_batch(stars: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([star[k] for star in stars]), pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _likely_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """(a, b) that connect the documents of each node whose signatures are alike."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _link_batches(pair for group in _groups(batches, "node") for pair in compare_node(group))
-
-    def compare_node(group: pa.Table) -> Iterator[tuple[int, int]]:
-        ids, signatures = np.asarray(group["id"]), _signature_rows(group["signature"])
-        yield from ((int(ids[i]), int(ids[j])) for i, j in _spanning_links(signatures, least))
+        yield from _link_batches(_stars(np.asarray(group["id"]), _signature_rows(group["signature"]), least)
+                                 for group in _groups(batches, "node"))
 
     rows = members.join(sets.select("id", "signature"), "id").repartition("node").sortWithinPartitions("node", "id")
     return rows.mapInArrow(compare, "a long, b long")
@@ -182,10 +185,9 @@ def _confirmed_links(documents: DataFrame, blocks: DataFrame, words: int, simila
                      pa.array([signature.tobytes() for _, signature in found], pa.binary())], ["id", "blocks", "hashes", "signature"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _link_batches(pair for group in _groups(batches, "block") for pair in confirm_block(group))
+        yield from _link_batches(confirm_block(group) for group in _groups(batches, "block"))
 
-    def confirm_block(group: pa.Table) -> Iterator[tuple[int, int]]:
-        ids, signatures = np.asarray(group["id"]), _signature_rows(group["signature"])
+    def confirm_block(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sets = [np.frombuffer(hashes.as_py(), np.uint64) for hashes in group["hashes"]]
 
         def linked(i: int, j: int) -> bool:
@@ -196,7 +198,7 @@ def _confirmed_links(documents: DataFrame, blocks: DataFrame, words: int, simila
             shared = int((both[1:] == both[:-1]).sum())
             return 100 * shared >= round(100 * similarity) * (total - shared)
 
-        yield from ((int(ids[i]), int(ids[j])) for i, j in _spanning_links(signatures, least, linked))
+        return _stars(np.asarray(group["id"]), _signature_rows(group["signature"]), least, linked)
 
     wanted = blocks.groupBy("id").agg(F.collect_list("block").alias("blocks"))
     wanted = F.broadcast(wanted) if blocks.count() <= BROADCAST_ROWS else wanted
