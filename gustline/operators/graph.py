@@ -71,7 +71,7 @@ def pair_correlation(values: DataFrame, value: str, key: str = "province", node:
         _pair_sums, PAIR_SUMS_SCHEMA)
     s = partial.groupBy("province", "i", "j").agg(*[F.sum(c).alias(c) for c in
                                                     ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    n, sx, sy = F.coalesce("n", F.lit(0)), F.col("sx"), F.col("sy")
     vx = n * F.col("sxx") - sx * sx
     vy = n * F.col("syy") - sy * sy
     cov = n * F.col("sxy") - sx * sy
@@ -79,8 +79,9 @@ def pair_correlation(values: DataFrame, value: str, key: str = "province", node:
     flat = (vx <= tiny * n * F.col("sxx")) | (vy <= tiny * n * F.col("syy"))
     corr = F.when((n < 2) | flat, F.lit(0.0)).otherwise(F.abs(cov / F.sqrt(vx * vy)))
     names = idx.select(F.col(key).alias("province"), F.col("idx"), F.col(node).alias("_name"))
-    out = (s.join(names.withColumnRenamed("idx", "i").withColumnRenamed("_name", "src"), ["province", "i"])
-           .join(names.withColumnRenamed("idx", "j").withColumnRenamed("_name", "dst"), ["province", "j"]))
+    pairs = (names.withColumnRenamed("idx", "i").withColumnRenamed("_name", "src")
+             .join(names.withColumnRenamed("idx", "j").withColumnRenamed("_name", "dst"), "province").where("i < j"))
+    out = pairs.join(s, ["province", "i", "j"], "left")
     return out.select(F.col("province").alias(key), "src", "dst", F.least(corr, F.lit(1.0)).alias("corr"))
 
 

@@ -92,7 +92,7 @@ def publish_forecast_wide(spark: SparkSession, data_dir: str, run_time=None, tas
     """Wind, solar and their total side by side per interval with market labels and run stamps.
 
     ``run_time`` defaults to the newest update time in the table. The rows are appended to the
-    publishing table and returned.
+    publishing table (``<out_dir>/table``) and returned.
     """
     lp = latest_published(spark, data_dir).where(F.col("target").isin("wind", "solar"))
     rt = run_time if run_time is not None else _scalar(tables.forecasts(spark, data_dir), F.max("update_time"))
@@ -106,7 +106,7 @@ def publish_forecast_wide(spark: SparkSession, data_dir: str, run_time=None, tas
                    round_half_up(F.col("_solar"), 4).alias("solar"),
                    round_half_up(F.col("_wind") + F.col("_solar"), 4).alias("total"),
                    F.lit(rt).cast("timestamp_ntz").alias("update_time"), F.lit(task_name).alias("task"))
-    out.write.mode("append").parquet(f"{_snapshot_dir(spark, out_dir, 'published_wide', data_dir)}/table")
+    out.write.mode("append").parquet(f"{out_dir or tables.job_dir(spark, 'published_wide', data_dir)}/table")
     return out
 
 

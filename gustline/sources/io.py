@@ -26,7 +26,8 @@ def read_sql(spark: SparkSession, url: str, table_or_query: str, properties: dic
     ``table_or_query`` with ``is_query`` run in the warehouse.
     """
     r = spark.read.format("jdbc").option("url", url)
-    r = r.option("query" if is_query else "dbtable", table_or_query)
+    # Spark reads a query in parts only where it stands as a derived table.
+    r = r.option("dbtable", f"({table_or_query}) q" if is_query else table_or_query)
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     if partition_column is not None:

@@ -38,3 +38,11 @@ def test_pair_correlation_handles_constant_and_short(spark):
     got = {(r["src"], r["dst"]): r["corr"] for r in g.pair_correlation(df, "v").collect()}
     assert abs(got[("a", "b")] - 1.0) < 1e-12
     assert got[("a", "c")] == 0.0 and got[("a", "d")] == 0.0
+
+
+def test_cities_without_values_still_form_pairs(spark):
+    from gustline.operators import graph
+
+    rows = [("east", city, hour, None) for city in ("a", "b", "c") for hour in (1, 2)] + [("west", "d", 1, 2.0), ("west", "e", 1, 3.0)]
+    found = graph.pair_correlation(spark.createDataFrame(rows, "province string, city string, date_time int, v double"), "v")
+    assert sorted(map(tuple, found.collect())) == [("east", "a", "b", 0.0), ("east", "a", "c", 0.0), ("east", "b", "c", 0.0), ("west", "d", "e", 0.0)]

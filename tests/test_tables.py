@@ -100,3 +100,11 @@ def test_ingest_rerun_gives_same_table(spark, odd, tmp_path):
     second = sorted(tuple(r) for r in ingest_market_values(spark, odd, out).collect())
     assert first == second
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/quarantine").count() >= 0
+
+
+def test_wide_publishing_appends_to_one_table(spark, tiny, tmp_path):
+    from gustline.plans import publishing
+
+    rows = [publishing.publish_forecast_wide(spark, tiny, task_name=name, out_dir=str(tmp_path)).count() for name in ("first", "second")]
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert table.count() == sum(rows) and {r.task for r in table.select("task").distinct().collect()} == {"first", "second"}
