@@ -17,7 +17,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from gustline.llm.text import read_table, text_or_empty
 #: The characters that the split pattern of the public rank files takes as white space.
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Pre-tokens kept with their ids in one Python worker; characters scanned and ids decoded at once.
-CACHED_PIECES, CHUNK_CHARS, CHUNK_IDS = 400_000, 1_000_000, 250_000
+CACHED_PIECES, CHUNK_CHARS, CHUNK_IDS = 200_000, 500_000, 250_000
 
 LETTER, NUMBER, OTHER, SPACE_INSIDE, SPACE_BEFORE_WORD, LAST_SPACE, QUOTE_1, QUOTE_2 = range(8)
 IN_WORD, IN_NUMBER, IN_OTHER, IN_SPACE, AFTER_SPACE, AFTER_LAST, ONE_LEFT, TWO_LEFT, CONTRACTED = range(9)
@@ -156,18 +156,27 @@ class ByteBpe:
     """Encoder and decoder for the content of one vocabulary file."""
 
     def __init__(self, content: bytes):
-        import tiktoken
-
+        self._content = content
         ranks = read_ranks(content)
-        self._merge = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._cache = _PieceCache(self._merge)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             tokens[i] = token
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._ends = np.cumsum([0, *map(len, tokens)])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @functools.cached_property
+    def _merge(self) -> Callable[[str], list[int]]:
+        """The pair merging of one pre-token; made on first use, since workers that only decode don't need it."""
+        import tiktoken
+
+        ranks = read_ranks(self._content)
+        return tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @functools.cached_property
+    def _cache(self) -> _PieceCache:
+        return _PieceCache(self._merge)
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and where each text's ids start, with the total at the end."""
         ids, counts = [np.zeros(0, np.int32)], []
         for chunk in _chunks(texts):
@@ -215,7 +224,7 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts of up to CHUNK_CHARS characters together; a longer text stands alone."""
     chunk, size = [], 0
     for text in texts:
@@ -257,7 +266,7 @@ class Vocabulary:
         """The ids of a text as array<int>."""
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids, starts = self.bpe().encode(texts.to_pylist())
+            ids, starts = self.bpe().encode(text.as_py() for text in texts)
             return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
 
         return encode(text_or_empty(text))
