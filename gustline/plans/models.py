@@ -1,4 +1,4 @@
-"""Model jobs on MLlib: train, save and load, daily prediction, long-horizon profiles, tuning.
+"""Model jobs on MLlib: train, save and load, daily prediction.
 
 Models are ``PipelineModel``s saved with Parquet side tables (feature order, feature scalers,
 the city graph and the training label profile) and listed in a manifest keyed by label,
@@ -18,17 +18,14 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.timefn import day_range_filter, next_period as period_cols
+from gustline.functions.timefn import day_range_filter
 from gustline.operators import capacity as cap_ops
-from gustline.operators import series, versions
-from gustline.operators.aggregate import city_mean
-from gustline.operators.resample import upsample
+from gustline.operators import series
 from gustline.operators.smoothing import gaussian_smooth
-from gustline.plans.features import (CALENDAR, CITY_TERMS, area_cities, default_area, default_split, feature_frame,
-                                     label_frame, select_features, time_split)
+from gustline.plans.features import (area_cities, default_area, default_split, feature_frame, label_frame, select_features,
+                                     time_split)
 from gustline.plans.model_prep import band_weight
 from gustline.sources import tables
-from gustline.sources.tables import MODEL_MEASURES
 
 MANIFEST_COLUMNS = ["label", "market", "task", "area", "version", "path", "feature_width", "n_train"]
 
@@ -293,73 +290,3 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae")) \
         .write.parquet(f"{base}/quantile_errors")
     return out
-
-
-def _next_period_dates(run: dt.date, task: str) -> tuple[dt.date, dt.date]:
-    row = SparkSession.getActiveSession().range(1).select(
-        *[c.alias(n) for c, n in zip(period_cols(F.lit(run), task), ("s", "e"))]).first()
-    return row["s"], row["e"]
-
-
-def forecast_long_term(spark: SparkSession, data_dir: str, task: str = "ten_days", run_date=None,
-                       area: str | None = None, targets: Sequence[str] = ("wind", "solar"),
-                       model_dir: str | None = None) -> DataFrame:
-    """Mean daily output profile (96 quarter-hour slots) of the next ten-day period or month.
-
-    Weather: 08:00 issues dated before the run date (ten-day tasks keep leads 5 to 20), newest
-    revision per station, valid hour and issue; city values in the period are averaged by hour
-    of day, resampled to quarter-hours and scored by the daily model. Predictions are bounded by
-    capacity and solar slots at or before 05:30 and at or after 19:30 are 0. The targets'
-    profiles are merged on slot and written as a table. Hours without weather in the period
-    give zero features.
-    """
-    a = area or default_area(spark, data_dir)
-    lo, hi = tables.read_table(spark, data_dir, "weather_forecast").agg(
-        F.min(F.to_date("date_time")), F.max(F.to_date("date_time"))).first()
-    run = dt.date.fromisoformat(str(run_date)) if run_date is not None else lo + dt.timedelta(days=1)
-    ps, pe = _next_period_dates(run, task)
-    w = tables.weather(spark, data_dir).where(F.col("province") == a)
-    issues = versions.each_issue(w, task, None, run - dt.timedelta(days=1))
-    in_period = issues.where(day_range_filter("date_time", ps, pe))
-    city = city_mean(in_period, MODEL_MEASURES, ("province", "city", "version", "date_time"), with_issue=False)
-    prof = city.groupBy("province", "city", F.hour("date_time").alias("_h")).agg(
-        *[F.avg(m).alias(m) for m in MODEL_MEASURES])
-    day0 = F.lit(dt.datetime.combine(ps, dt.time())).cast("timestamp_ntz")
-    prof = prof.withColumn("date_time", F.timestamp_add("HOUR", F.col("_h"), day0)).drop("_h")
-    q = upsample(prof, ["province", "city"], MODEL_MEASURES, step_minutes=15, extend_last_minutes=45)
-    q = series.add_lags(q, ["province", "city"], "date_time", "windspeed_100m", [4, 12, 24], prefix="wind_lag_")
-    q = series.add_lags(q, ["province", "city"], "date_time", "shortwave_radiation_instant", [4, 12], prefix="_r")
-    q = q.withColumns({f"rad_ramp_{k}": F.col("shortwave_radiation_instant") - F.col(f"_r{k}") for k in (4, 12)})
-    cities = area_cities(spark, data_dir, a)
-    aggs = [F.max(F.when(F.col("city") == c, F.col(t))).alias(f"{t}__c{i}")
-            for t in CITY_TERMS for i, c in enumerate(cities)]
-    wide = q.groupBy("date_time").agg(*aggs) if cities else None
-    slots = spark.range(96).select(F.col("id").cast("int").alias("slot"))
-    x = slots.withColumn("date_time", F.timestamp_add("MINUTE", F.col("slot") * 15, day0)).withColumn("area", F.lit(a))
-    if wide is not None:
-        x = x.join(wide, "date_time", "left")
-    _, names = feature_frame(spark, data_dir, a, lo, lo)
-    from gustline.functions.timefn import calendar_terms
-
-    terms = calendar_terms("date_time")
-    x = x.withColumns({k: terms[k].cast("double") for k in CALENDAR})
-    for n in names:
-        if n not in x.columns:
-            x = x.withColumn(n, F.lit(0.0))
-    x = x.fillna(0.0, subset=names)
-    store = model_store(spark, data_dir, model_dir)
-    outs = []
-    for target in targets:
-        model, meta = _model_for(spark, data_dir, store, a, target)
-        scored = model.transform(x).select("area", "slot", "date_time", "prediction")
-        fin = _finish(spark, data_dir, a, target, scored)
-        outs.append(fin.select("area", F.lit(target).alias("target"), "slot", F.lit(ps).alias("period_start"),
-                               F.lit(pe).alias("period_end"), "prediction"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    base = tables.run_dir(tables.job_dir(spark, f"long_term_{task}", data_dir))
-    out = materialise(spark, out, f"{base}/profile_long")
-    out.groupBy("area", "slot", "period_start", "period_end").pivot("target", list(targets)).agg(F.first("prediction")) \
-        .write.parquet(f"{base}/profile")
-    return out

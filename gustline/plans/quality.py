@@ -21,6 +21,8 @@ from gustline.plans.sqlparts import MARKET_PARSED, WEATHER_LATEST, with_clause
 from gustline.sources import tables
 
 DEFAULT_MEASURES = ("wind", "solar")
+# The weather measure that each target's physical rule needs, and its short name.
+RULE_WEATHER = {"wind": ("windspeed_100m", "v"), "solar": ("shortwave_radiation_instant", "rad")}
 
 
 def label_series(spark, data_dir, markets=None, measures: Sequence[str] | None = DEFAULT_MEASURES) -> DataFrame:
@@ -29,8 +31,11 @@ def label_series(spark, data_dir, markets=None, measures: Sequence[str] | None =
 
 def province_weather(spark: SparkSession, data_dir: str, measure: str, alias: str) -> DataFrame:
     """Mean of ``measure`` over a province's latest-issue stations per valid hour, as (area, date_time)."""
-    lw = latest_weather(spark, data_dir, ["province", measure])
-    return lw.groupBy(F.col("province").alias("area"), "date_time").agg(F.avg(measure).alias(alias))
+    return _province_mean(latest_weather(spark, data_dir, ["province", measure]), measure, alias)
+
+
+def _province_mean(stations: DataFrame, measure: str, alias: str) -> DataFrame:
+    return stations.groupBy(F.col("province").alias("area"), "date_time").agg(F.avg(measure).alias(alias))
 
 
 def flag_negative(spark: SparkSession, data_dir: str, measures: Sequence[str] = DEFAULT_MEASURES) -> DataFrame:
@@ -91,22 +96,22 @@ SELECT a.area, coalesce(u.n, 0) AS n_usable, CASE WHEN u.n >= 100 THEN u.k END A
 FROM (SELECT DISTINCT area FROM s) a LEFT JOIN u USING (area)"""
 
 
-def _wind_cap(spark, data_dir) -> DataFrame:
-    lat = cap_ops.latest_capacity(tables.capacity(spark, data_dir))
+def _wind_cap(capacity: DataFrame) -> DataFrame:
+    lat = cap_ops.latest_capacity(capacity)
     return lat.where((F.col("kind") == "wind") & (F.col("latest_mw") > 0)).select("area", F.col("latest_mw").alias("cap"))
 
 
-def _curve_flags(spark, data_dir, s: DataFrame) -> DataFrame:
-    sv = _with_wind(spark, data_dir, s)
+def _curve_flags(sv: DataFrame, capacity: DataFrame) -> DataFrame:
     k = _coefficients(sv, exact=True).select("area", "k")
-    j = sv.join(k, "area", "left").join(_wind_cap(spark, data_dir), "area", "left")
+    j = sv.join(k, "area", "left").join(_wind_cap(capacity), "area", "left")
     return j.withColumn("flag_curve", q.power_curve(F.col("value"), F.col("v"), F.col("k"), F.col("cap")))
 
 
 def flag_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead wind output far above or below min(k·v³, latest capacity)."""
     s = label_series(spark, data_dir, ["day_ahead"], ["wind"])
-    return _curve_flags(spark, data_dir, s).select(*MARKET_KEY, F.col("flag_curve").alias("flag"))
+    flagged = _curve_flags(_with_wind(spark, data_dir, s), tables.capacity(spark, data_dir))
+    return flagged.select(*MARKET_KEY, F.col("flag_curve").alias("flag"))
 
 
 FLAG_POWER_CURVE_SQL = FIT_POWER_CURVE_SQL.replace("\nSELECT a.area", ",\nkk AS (SELECT a.area", 1).rstrip() + """),
@@ -133,36 +138,51 @@ SELECT ml.market, ml.measure, ml.area, ml.date_time, coalesce(pr.rad < 1 AND ml.
 FROM ml LEFT JOIN pr USING (area, date_time) WHERE ml.measure = 'solar' AND ml.value IS NOT NULL"""
 
 
-def _all_flags(spark, data_dir, measure: str, floor: float = 50.0) -> DataFrame:
-    """Training-filtered day-ahead series of ``measure`` with every rule's flag as a column."""
-    s = label_series(spark, data_dir, ["day_ahead"], [measure]).where(F.col("value") >= floor)
+FLAGS = ["flag_negative", "flag_jumps", "flag_frozen", "flag_curve"]
+
+
+def any_flag() -> F.Column:
+    return F.col(FLAGS[0]) | F.col(FLAGS[1]) | F.col(FLAGS[2]) | F.col(FLAGS[3])
+
+
+def flag_series(series: DataFrame, stations: DataFrame, capacity: DataFrame, measure: str, floor: float = 50.0) -> DataFrame:
+    """Training-filtered series of ``measure`` with every rule's flag as a column.
+
+    ``series`` holds parsed labels, ``stations`` one row per station and valid hour.
+    """
+    s = series.where(F.col("value") >= floor)
     keys = q.SERIES_KEY
     s = s.select(*MARKET_KEY, "value",
                  q.negative(F.col("value")).alias("flag_negative"),
                  q.jumps(s, keys, "date_time", "value").alias("flag_jumps"),
                  q.frozen(s, keys, "date_time", "value").alias("flag_frozen"))
+    if measure not in RULE_WEATHER:
+        raise ValueError(f"unknown measure {measure!r}")
+    weather, alias = RULE_WEATHER[measure]
+    j = s.join(_province_mean(stations, weather, alias), ["area", "date_time"], "left")
     if measure == "wind":
-        return _curve_flags(spark, data_dir, s)
-    if measure == "solar":
-        j = s.join(province_weather(spark, data_dir, "shortwave_radiation_instant", "rad"), ["area", "date_time"], "left")
-        return j.withColumn("flag_curve", q.night_output(F.col("value"), F.col("rad")))
-    raise ValueError(f"unknown measure {measure!r}")
+        return _curve_flags(j, capacity)
+    return j.withColumn("flag_curve", q.night_output(F.col("value"), F.col("rad")))
+
+
+def _all_flags(spark, data_dir, measure: str) -> DataFrame:
+    """Flags of the day-ahead series of ``measure``."""
+    return flag_series(label_series(spark, data_dir, ["day_ahead"], [measure]),
+                       latest_weather(spark, data_dir, ["province", RULE_WEATHER[measure][0]]),
+                       tables.capacity(spark, data_dir), measure)
 
 
 def clean_labels(spark: SparkSession, data_dir: str, measure: str = "wind") -> DataFrame:
     """Training labels (≥ 50 MW) with every row flagged by any rule for the target removed."""
     f = _all_flags(spark, data_dir, measure)
-    any_flag = F.col("flag_negative") | F.col("flag_jumps") | F.col("flag_frozen") | F.col("flag_curve")
-    return f.where(~any_flag).select("area", "date_time", "value")
+    return f.where(~any_flag()).select("area", "date_time", "value")
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str, measure: str = "wind") -> DataFrame:
     """Per area: rows after the training filter, rows flagged by each rule, their sum and union."""
     f = _all_flags(spark, data_dir, measure)
-    names = ["flag_negative", "flag_jumps", "flag_frozen", "flag_curve"]
-    counts = [F.count_if(F.col(n)).alias("n_" + n.split("_", 1)[1]) for n in names]
-    any_flag = F.col(names[0]) | F.col(names[1]) | F.col(names[2]) | F.col(names[3])
-    out = f.groupBy("area").agg(F.count(F.lit(1)).alias("n_rows"), *counts, F.count_if(any_flag).alias("n_flagged"))
+    counts = [F.count_if(F.col(n)).alias("n_" + n.split("_", 1)[1]) for n in FLAGS]
+    out = f.groupBy("area").agg(F.count(F.lit(1)).alias("n_rows"), *counts, F.count_if(any_flag()).alias("n_flagged"))
     return out.select("area", "n_rows", "n_negative", "n_jumps", "n_frozen", "n_curve",
                       (F.col("n_negative") + F.col("n_jumps") + F.col("n_frozen") + F.col("n_curve")).alias("n_sum"),
                       "n_flagged")

@@ -67,6 +67,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("value", DB), T.StructField("comment", S), T.StructField("changed_at", TS)]),
 }
 
+# Long-range forecasts and the feeds of neighbouring provinces are laid out like the tables they extend.
+SCHEMAS["weather_outlook"] = SCHEMAS["weather_neighbour"] = SCHEMAS["weather_forecast"]
+SCHEMAS["market_neighbour"] = SCHEMAS["market_value"]
+SCHEMAS["capacity_neighbour"] = SCHEMAS["capacity_month"]
+
 FORECAST_COLUMNS = [f.name for f in SCHEMAS["power_forecast"].fields]
 FORECAST_KEY = ["area", "target", "market", "date_time", "version"]
 

@@ -57,14 +57,6 @@ def meta_area(spark, data_dir):
     return tables.market(spark, data_dir).agg(F.min("area")).first()[0]
 
 
-def test_long_term_profile_shape(spark, sf01, tmp_path):
-    out = models.forecast_long_term(spark, sf01, task="month", run_date=dt.date(2024, 1, 5),
-                                    model_dir=str(tmp_path / "m")).collect()
-    assert len(out) == 2 * 96
-    assert {r["period_start"] for r in out} == {dt.date(2024, 2, 1)}
-    assert all(r["prediction"] >= 0 for r in out)
-
-
 def test_trees_beat_mean_and_tuning_law(spark, sf01, tmp_path):
     held = trees.fit_boosted_trees(spark, sf01, model_dir=str(tmp_path / "t")).collect()
     rows, _ = trees.hourly_rows(spark, sf01, held[0]["area"], "wind")
