@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, so every operator returns the new state as a DataFrame and the
 jobs write it as a new snapshot. Change batches are settled with per-key aggregates
-(``max``/``max_by`` with filters), which Spark pre-aggregates map-side, so a key that receives a
+(``max`` by sequence number), which Spark pre-aggregates map-side, so a key that receives a
 large share of all changes is reduced before the shuffle instead of being gathered in one task.
 """
 
@@ -40,52 +40,52 @@ FIELDS = ("value", "comment")
 APPLIED_OPS = ("insert", "update", "delete")
 
 
+def change_events(changes: DataFrame, key: Sequence[str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Changes as events that can be settled in any order and grouping.
+
+    ``changes`` has ``seq``, ``op``, ``set_fields`` and the fields. A delete and an insert write
+    every field (NULL where not supplied), an update only the supplied ones. Unknown ops (after
+    trimming and lower-casing) are dropped.
+    """
+    op = F.lower(F.trim(F.col("op")))
+    writes = {f: F.coalesce(F.array_contains("set_fields", f), F.lit(False)) for f in fields}
+    kept = changes.where(op.isin(*APPLIED_OPS))
+    return kept.select(*key, F.struct("seq", (op != "delete").alias("alive")).alias("last"), *[
+        F.when((op != "update") | w, F.struct("seq", F.when((op != "delete") & w, F.col(f)).alias("v"))).alias(f)
+        for f, w in writes.items()])
+
+
+def row_events(rows: DataFrame, key: Sequence[str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Rows that no change has touched yet, as events before every change."""
+    seq = F.lit(None).cast("bigint").alias("seq")
+    return rows.select(*key, F.struct(seq, F.lit(True).alias("alive")).alias("last"),
+                       *[F.struct(seq, F.col(f).alias("v")).alias(f) for f in fields])
+
+
+def settle(events: DataFrame, key: Sequence[str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One event per key: the newest write of each field and the newest change of the row.
+
+    Settled events are events again, so batches may arrive late, repeat or be split at will.
+    """
+    return events.groupBy(*key).agg(*[F.max(c).alias(c) for c in ("last", *fields)])
+
+
+def live_rows(settled: DataFrame, key: Sequence[str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The rows that settled events leave, with ``last_seq``."""
+    return settled.where("last.alive").select(*key, *[F.col(f"{f}.v").alias(f) for f in fields],
+                                              F.col("last.seq").alias("last_seq"))
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str],
                   fields: Sequence[str] = FIELDS) -> DataFrame:
     """Apply an ordered batch of inserts, updates and deletes to a table with one row per key.
 
-    ``changes`` has ``seq``, ``op``, ``set_fields`` and the fields. Per key, in ``seq`` order:
-    delete removes the row; insert sets the supplied fields and NULLs the rest; update
-    overwrites the supplied fields of an existing row and acts as insert on an absent key.
-    Unknown ops (after trimming and lower-casing) are ignored. Adds ``last_seq``.
-
-    The fold is settled without ordering rows inside a key: only changes after the key's last
-    delete matter; among them the last *reset* (an insert, or the first change when the key
-    is absent) starts the row, and each field takes the last later update that supplies it.
+    Per key, in ``seq`` order: delete removes the row; insert sets the supplied fields and NULLs
+    the rest; update overwrites the supplied fields of an existing row and acts as insert on an
+    absent key. Adds ``last_seq``. Takes one aggregate and no join.
     """
-    k = list(key)
-    op = F.lower(F.trim(F.col("op")))
-    ch = changes.select(*k, "seq", op.alias("op"), *fields,
-                        *[F.coalesce(F.array_contains("set_fields", f), F.lit(False)).alias(f"_has_{f}")
-                          for f in fields]).where(F.col("op").isin(*APPLIED_OPS))
-    last_delete = ch.groupBy(*k).agg(F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_d"))
-    live = ch.join(last_delete, k).where(F.col("_d").isNull() | (F.col("seq") > F.col("_d")))
-    b = base.select(*k, *fields, F.lit(True).alias("_in_base"))
-    spans = (live.groupBy(*k).agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"),
-                                  F.max(F.when(F.col("op") == "insert", F.col("seq"))).alias("_ins"))
-             .join(last_delete, k)
-             .join(b.select(*k, "_in_base"), k, "left"))
-    absent_start = F.col("_d").isNotNull() | F.col("_in_base").isNull()
-    reset = F.when(absent_start, F.greatest(F.col("_ins"), F.col("_first"))).otherwise(F.col("_ins"))
-    spans = spans.select(*k, "_d", "_last", reset.alias("_r"))
-    after = live.join(spans.select(*k, "_r"), k)
-    aggs = []
-    for f in fields:
-        upd = (F.col("op") == "update") & F.col(f"_has_{f}") & (F.col("_r").isNull() | (F.col("seq") > F.col("_r")))
-        aggs += [F.max_by(F.when(upd, F.struct(F.col(f).alias("v"))), F.when(upd, F.col("seq"))).alias(f"_u_{f}"),
-                 F.max(F.when(F.col("seq") == F.col("_r"),
-                              F.struct(F.when(F.col(f"_has_{f}"), F.col(f)).alias("v")))).alias(f"_s_{f}")]
-    settled = after.groupBy(*k).agg(*aggs).join(spans.drop("_d"), k)
-    j = (b.join(settled, k, "full_outer")
-         .join(last_delete.withColumnRenamed("_d", "_dd"), k, "left"))
-    present = F.col("_last").isNotNull() | (F.col("_dd").isNull() & F.col("_in_base").isNotNull())
-    out = []
-    for f in fields:
-        val = (F.when(F.col(f"_u_{f}").isNotNull(), F.col(f"_u_{f}.v"))
-               .when(F.col("_r").isNotNull(), F.col(f"_s_{f}.v"))
-               .otherwise(F.col(f)))
-        out.append(val.alias(f))
-    return j.where(present).select(*k, *out, F.col("_last").alias("last_seq"))
+    events = row_events(base, key, fields).unionByName(change_events(changes, key, fields))
+    return live_rows(settle(events, key, fields), key, fields)
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

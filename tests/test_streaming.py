@@ -8,6 +8,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows
+from gustline.operators import tables as table_ops
 from gustline.plans import publishing, weather
 from gustline.plans.common import labels
 from gustline.streaming import latest
@@ -69,3 +70,26 @@ def test_change_stream_matches_batch_with_restart(spark, request, tmp_path, whic
         got = latest.stream_forecast_changes(spark, data_dir, out, watch, pattern="*.parquet", max_files=1)
     expected = publishing.apply_forecast_changes(spark, data_dir, str(tmp_path / "batch"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_change_stream_takes_late_batches(spark, sf01, tmp_path):
+    """Changes that arrive in shuffled batches, some of them twice, give the same table as all in order."""
+    ch = spark.read.parquet(f"{sf01}/forecast_change.parquet")
+    src, watch, out = str(tmp_path / "src"), str(tmp_path / "watch"), str(tmp_path / "out")
+    parts = ch.randomSplit([1.0] * 4, seed=11)
+    for i, part in enumerate([parts[2], parts[0], parts[3], parts[2], parts[1]]):
+        part.coalesce(1).write.parquet(f"{src}/p{i:02d}")
+        stage_files(spark, src, watch, [f"p{i:02d}"])
+        got = latest.stream_forecast_changes(spark, sf01, out, watch, pattern="*.parquet", max_files=1)
+    expected = publishing.apply_forecast_changes(spark, sf01, str(tmp_path / "batch"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_late_update_fills_a_field_that_no_later_change_wrote(spark):
+    # Made-up changes: the later one sets value, the earlier one, arriving second, sets comment and value.
+    schema = "k string, seq bigint, op string, set_fields array<string>, value double, comment string"
+    late = spark.createDataFrame([("a", 3, "update", ["value", "comment"], 1.0, "late")], schema)
+    first = spark.createDataFrame([("a", 5, "update", ["value"], 9.0, None)], schema)
+    state = table_ops.settle(table_ops.change_events(first, ["k"]), ["k"])
+    state = table_ops.settle(state.unionByName(table_ops.change_events(late, ["k"])), ["k"])
+    assert [tuple(r) for r in table_ops.live_rows(state, ["k"]).collect()] == [("a", 9.0, "late", 5)]
