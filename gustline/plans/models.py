@@ -84,6 +84,27 @@ def load_model(spark: SparkSession, store: str, label: str, market: str, task: s
     return PipelineModel.load(f"{row[0]['path']}/model"), row[0]
 
 
+def side_table(spark: SparkSession, meta, name: str, column: str) -> list:
+    """A list saved beside a model, such as its cities or its features, in the saved order."""
+    return [r[column] for r in spark.read.parquet(f"{meta['path']}/{name}").orderBy("position").collect()]
+
+
+def model_features(spark: SparkSession, data_dir: str, area: str, cities: Sequence[str], features: Sequence[str], start, end) -> DataFrame:
+    """Features over [start, end] in the layout a saved model was trained on.
+
+    City columns follow the saved list of cities, so a city that is new in the weather does not
+    shift them. Fails when a saved city has no weather any more or when the features differ.
+    """
+    gone = sorted(set(cities) - set(area_cities(spark, data_dir, area)))
+    if gone:
+        raise ValueError(f"the model uses cities without weather: {', '.join(gone)}")
+    feats, names = feature_frame(spark, data_dir, area, start, end, cities)
+    missing = [f for f in features if f not in names]
+    if missing:
+        raise ValueError(f"the data lacks features of the model: {', '.join(missing)}")
+    return feats
+
+
 def _gbt(max_iter: int = 100, max_depth: int = 5, step: float = 0.1, subsample: float = 0.8,
          feature_subset: str = "auto", loss: str = "squared", weight: str | None = "weight",
          early_stop: bool = True) -> GBTRegressor:
@@ -232,7 +253,7 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
     """Score the saved daily models over [start_date, end_date] at every quarter-hour.
 
     Features are built from ``warmup_days`` earlier so lags are warm; those days are not
-    returned. Predictions are bounded to [0, 0.98 × latest capacity] (solar 0 at or before
+    returned. City columns and features follow the lists saved with each model. Predictions are bounded to [0, 0.98 × latest capacity] (solar 0 at or before
     05:30 and at or after 19:30), smoothed with a Gaussian filter, and joined to the day-ahead
     label of the slot ending 15 minutes later. A model whose feature width differs fails the
     job. Forecasts are written as CSV; floored accuracy, error metrics and quantile errors are
@@ -246,22 +267,25 @@ def predict_power_daily(spark: SparkSession, data_dir: str, area: str | None = N
         start_date, end_date = train_end + dt.timedelta(days=1), hi
     start = dt.date.fromisoformat(str(start_date))
     end = dt.date.fromisoformat(str(end_date))
-    feats, names = feature_frame(spark, data_dir, a, start - dt.timedelta(days=warmup_days), end)
     first = dt.datetime.combine(start, dt.time())
     last = dt.datetime.combine(end, dt.time(23, 45))
     grid = spark.range(1).select(F.lit(a).alias("area"), F.explode(F.sequence(
         F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"), F.expr("INTERVAL 15 MINUTES"))).alias("date_time"))
-    x = series.fill_edges(grid.join(feats, ["area", "date_time"], "left"), ["area"], "date_time", names, 0.0)
     store = model_store(spark, data_dir, model_dir)
     base = tables.run_dir(tables.job_dir(spark, "daily_forecast", data_dir))
-    x = materialise(spark, x, f"{base}/_features")
-    outs = []
+    outs, built = [], {}
     for target in targets:
         model, meta = _model_for(spark, data_dir, store, a, target)
-        used = select_features(names, target)
-        if meta["feature_width"] != len(used):
-            raise ValueError(f"model expects {meta['feature_width']} features, the data gives {len(used)}")
-        scored = model.transform(x).select("area", "date_time", "prediction")
+        cities = tuple(side_table(spark, meta, "cities", "city"))
+        features = side_table(spark, meta, "feature_order", "feature")
+        if meta["feature_width"] != len(features):
+            raise ValueError(f"model expects {meta['feature_width']} features, its saved order has {len(features)}")
+        if cities not in built:
+            feats = model_features(spark, data_dir, a, cities, features, start - dt.timedelta(days=warmup_days), end)
+            names = [c for c in feats.columns if c not in ("area", "date_time")]
+            x = series.fill_edges(grid.join(feats, ["area", "date_time"], "left"), ["area"], "date_time", names, 0.0)
+            built[cities] = materialise(spark, x, f"{base}/_features")
+        scored = model.transform(built[cities]).select("area", "date_time", "prediction")
         outs.append(_finish(spark, data_dir, a, target, scored).withColumn("target", F.lit(target)))
     pred = outs[0]
     for o in outs[1:]:

@@ -109,5 +109,5 @@ def write_forecast_table(df: DataFrame, name: str, key: Sequence[str], order: Se
             raise ValueError(f"table {name} exists")
         return spark.table(name)
     one = newest(df, key, order).withColumn("day", F.to_date(partition_col))
-    one.write.partitionBy("day").saveAsTable(name)
+    one.hint("rebalance", F.col("day")).write.partitionBy("day").saveAsTable(name)
     return spark.table(name)

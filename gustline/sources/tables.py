@@ -9,6 +9,7 @@ windows only ever deal with SQL NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.functions.values import nan_to_null
@@ -143,6 +144,17 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/{name}/{digest}"
 
 
+def write_days(df: DataFrame, path: str, day: str = "day", replace: bool = False) -> None:
+    """Write a table partitioned by ``day``, with few files per day and large days split over tasks.
+
+    With ``replace`` the days of ``df`` replace the same days of the table at ``path``.
+    """
+    w = df.hint("rebalance", F.col(day)).write.partitionBy(day)
+    if replace:
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.parquet(path)
+
+
 def run_dir(base: str) -> str:
     """A fresh folder under ``base`` for one run's outputs, so no run writes over another's."""
     import uuid

@@ -3,12 +3,12 @@ the model store."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from gustline.plans import models, trees
+from gustline.plans.features import area_cities
 from gustline.sources import tables
 
 
@@ -58,13 +58,38 @@ def meta_area(spark, data_dir):
 
 
 def test_trees_beat_mean_and_tuning_law(spark, sf01, tmp_path):
-    held = trees.fit_boosted_trees(spark, sf01, model_dir=str(tmp_path / "t")).collect()
+    held = trees.fit_boosted_trees(spark, sf01, model_dir=str(tmp_path / "t"), settings=trees.QUICK_TREES).collect()
     rows, _ = trees.hourly_rows(spark, sf01, held[0]["area"], "wind")
     train_mean = rows.where(F.col("date_time") < min(r["date_time"] for r in held)).agg(F.avg("label")).first()[0]
     mae = sum(abs(r["prediction"] - r["actual"]) for r in held) / len(held)
     assert mae < sum(abs(train_mean - r["actual"]) for r in held) / len(held)
-    t = trees.tune_model(spark, sf01).first()
-    assert t["best_score"] <= t["default_score"] and t["n_trials"] >= 1
+    t = trees.tune_model(spark, sf01, max_trials=4, defaults=trees.QUICK_TREES).first()
+    assert t["best_score"] <= t["default_score"] and t["n_trials"] == 4
+
+
+def test_search_tries_the_defaults_first_and_many_others():
+    trials = trees.draw_settings(trees.DEFAULT_TREES, 300)
+    assert len(trials) == 300 and trials[0] == trees.DEFAULT_TREES
+    assert len({tuple(t.values()) for t in trials}) > 250
+    assert trials == trees.draw_settings(trees.DEFAULT_TREES, 300)
+
+
+def test_model_features_keep_their_city_columns(spark, sf01, tmp_path):
+    area = meta_area(spark, sf01)
+    cities = area_cities(spark, sf01, area)
+    # A made-up copy of the tables in which one city is gone and another, first by name, is new.
+    for name in ("city_info", "holiday_calendar"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf01}/{name}.parquet")
+    w = tables.read_table(spark, sf01, "weather_forecast")
+    renamed = F.when(F.col("city") == cities[-1], F.lit("AA new")).otherwise(F.col("city"))
+    w.withColumn("city", renamed).write.parquet(str(tmp_path / "weather_forecast.parquet"))
+    feature = ["windspeed_100m__c0"]
+    with pytest.raises(ValueError, match=cities[-1]):
+        models.model_features(spark, str(tmp_path), area, cities, feature, None, None)
+    kept = cities[:-1]
+    old, new = (models.model_features(spark, d, area, kept, feature, None, None).select("date_time", *feature).collect()
+                for d in (sf01, str(tmp_path)))
+    assert_same_rows(list(map(tuple, new)), list(map(tuple, old)))
 
 
 def test_model_store_round_trip(spark, sf01):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from gustline.operators import tables as table_ops
-from gustline.plans import publishing as pub
+from gustline.plans import market, publishing as pub
 from gustline.sources import tables
 from gustline.sources.tables import FORECAST_KEY
 
@@ -108,3 +108,9 @@ def test_wide_publishing_appends_to_one_table(spark, tiny, tmp_path):
     rows = [publishing.publish_forecast_wide(spark, tiny, task_name=name, out_dir=str(tmp_path)).count() for name in ("first", "second")]
     table = spark.read.parquet(f"{tmp_path}/table")
     assert table.count() == sum(rows) and {r.task for r in table.select("task").distinct().collect()} == {"first", "second"}
+
+
+def test_landed_table_has_few_files_per_day(spark, sf01, tmp_path):
+    market.ingest_market_values(spark, sf01, str(tmp_path / "out"))
+    days = list((tmp_path / "out" / "table").glob("day=*"))
+    assert days and all(len(list(d.glob("*.parquet"))) == 1 for d in days)
