@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import duckdb
 import pytest
@@ -120,6 +121,16 @@ def test_near_components_of_a_large_group_descend_several_levels(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in found.collect()} == plain_components(rows, 3, 85)
 
 
+def test_copies_that_link_only_to_one_original_of_a_large_group(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = [set(Random(k).sample(range(4, 196, 4), 7)) for k in range(200)]
+    rows = [(k, " ".join(f"own{k}" + word if i in changed[k] else word for i, word in enumerate(words))) for k in range(200)]
+    assert len({component for _, component in plain_components(rows, 3, 80).values()}) == 200
+    rows.append((200, " ".join(words)))
+    found = near_dup.near_components(spark.createDataFrame(rows, "doc_id long, text string"), words=3, similarity=0.8, node_rows=20)
+    assert {r.id: r.component_id for r in found.collect()} == dict.fromkeys(range(201), 0)
+
+
 def test_near_copies_of_odd_rows(spark):
     found = {(r.id, r.n_shingles): r.component_id for r in near_dup.near_components(odd_rows(spark)).collect()}
     assert found == {(1, 0): 1, (2, 0): 2, (3, 0): 3, (4, 19_996): 4, (5, 19_996): 4, (6, 1): 6, (None, 1): None, (7, 1): 7, (8, 1): 8}
