@@ -2,8 +2,8 @@
 
 A term discloses an entity (one e-mail address, one number) when most documents that hold the term hold
 the entity next to it: seeing the term then tells nearly as much as seeing the entity. Co-occurrence is
-counted over all documents: in how many the term stands within `REACH` characters of the entity, and in how
-many it occurs at all. Terms above the threshold, with enough different surroundings to rule out copies of
+counted over all documents: in how many the term stands within `REACH` characters of the entity, however
+often, and in how many it occurs at all. Terms above the threshold, with enough different surroundings to rule out copies of
 one passage, are replaced wherever they occur.
 
 Null texts count as empty. Positions are code points, ends exclusive. Everything is a DataFrame expression.
@@ -81,16 +81,18 @@ def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold:
     found = texts.withColumn("span", F.explode(entity_spans(F.col("body"))))
     before = F.greatest(F.col("span.start") - REACH, F.lit(0))
     near = found.select(
-        text_key(F.col("body")).alias("text_key"), F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
+        text_key(F.col("body")).alias("text_key"), F.col("span.start").alias("start"), F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
         F.substring("body", before + 1, F.col("span.start") - before).alias("left"),
         F.substring("body", F.col("span.end") + 1, F.lit(REACH)).alias("right"))
     whole_left, whole_right = F.regexp_replace("left", f"^{WORD_CLASS}+", ""), F.regexp_replace("right", f"{WORD_CLASS}+$", "")
-    near = near.select("entity", "text_key", F.xxhash64("left", "right").alias("place"), F.explode(F.array_distinct(F.concat(
+    near = near.select("entity", "text_key", "start", F.xxhash64("left", "right").alias("place"), F.explode(F.array_distinct(F.concat(
         words(whole_left), words(whole_right)))).alias("term"))
-    places = near.groupBy("entity", "term", "place", "text_key").agg(F.count("*").alias("n")).checkpoint()
-    pairs = places.groupBy("entity", "term", "place").agg(F.sum("n").alias("n"))
-    pairs = (pairs.groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("n").alias("together"))
-             .where(F.col("places") >= surroundings).groupBy("term").agg(F.max("together").alias("together")))
+    # A place in a text is there once for each document with that text.
+    places = near.groupBy("entity", "term", "text_key", "place", "start").agg(F.count("*").alias("copies")).checkpoint()
+    together = (places.groupBy("entity", "term", "text_key").agg(F.max("copies").alias("copies"))
+                .groupBy("entity", "term").agg(F.sum("copies").alias("together")))
+    pairs = places.groupBy("entity", "term").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= surroundings)
+    pairs = pairs.join(together, ["entity", "term"]).groupBy("term").agg(F.max("together").alias("together"))
     # The texts that hold a term near any entity are fewer than all that hold it: common words are out already.
     seen = places.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("seen"))
     candidates = pairs.join(seen, "term").where(F.col("together") >= threshold * F.col("seen")).drop("seen").checkpoint()

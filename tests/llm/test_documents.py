@@ -172,3 +172,11 @@ def test_terms_that_disclose_an_address_are_replaced(spark):
     assert clean[3] == "a3 mail 3 of <TERM> to <EMAIL> now b3 c3"
     assert (clean[25], clean[40], clean[41], clean[42]) == ("mail of now to", "<TERM> wrote", None, "call <PHONE> or 10.0.0.256")
     assert pii.redact_documents(odd_rows(spark)).columns == ["doc_id", "text", "id", "row", "n_words"]
+
+
+def test_a_text_that_repeats_an_address_counts_once(spark):
+    # Invented address and words.
+    repeated = " ".join(f"{'x' * 70} a{i} gearbox joe@x.example b{i} {'y' * 70}" for i in range(6))
+    rows = [(0, repeated)] + [(i, f"the gearbox number {i}") for i in range(1, 10)]
+    clean = {r.doc_id: r.text for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[3] == "the gearbox number 3" and "gearbox <EMAIL>" in clean[0]
