@@ -2,9 +2,11 @@
 
 A term discloses an entity (one e-mail address, one number) when most documents that hold the term hold
 the entity next to it: seeing the term then tells nearly as much as seeing the entity. Co-occurrence is
-counted over all documents: in how many the term stands within `REACH` characters of the entity, however
-often, and in how many it occurs at all. Terms above the threshold, with enough different surroundings to rule out copies of
-one passage, are replaced wherever they occur.
+counted over all documents: in how many the term stands within `REACH` characters of the
+entity, however often, and in how many it occurs at all. The share is smoothed by how
+many independent surroundings bear it out, each of which halves the doubt, so that two or three can be enough
+for a term that stands nowhere else. Copies of one passage, also if changed on one side of the entity, are one
+surrounding. Terms above the threshold are replaced wherever they occur.
 
 Null texts count as empty. Positions are code points, ends exclusive. Everything is a DataFrame expression.
 """
@@ -27,8 +29,8 @@ PATTERNS = {
 #: A quick test that a text without any match mostly fails.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 #: Characters around an entity in which terms count as near; the least share of a term's documents that must hold
-#: the entity near it; the least number of different surroundings; and how many rows may be broadcast.
-REACH, DISCLOSURE, SURROUNDINGS, BROADCAST_ROWS = 60, 0.5, 5, 100_000
+#: the entity near it, exclusive; characters on each side that tell surroundings apart; and how many rows may be broadcast.
+REACH, DISCLOSURE, SURROUNDINGS, BROADCAST_ROWS = 60, 0.5, 240, 100_000
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -74,31 +76,38 @@ def entity_spans(text: Column) -> Column:
         for kind, pattern in PATTERNS.items()])
 
 
-def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold: float = DISCLOSURE,
-                     surroundings: int = SURROUNDINGS) -> DataFrame:
+def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
     """The terms whose presence reveals a protected entity, one row each."""
     texts = documents.select(text_or_empty(text_column).alias("body"))
     found = texts.withColumn("span", F.explode(entity_spans(F.col("body"))))
-    before = F.greatest(F.col("span.start") - REACH, F.lit(0))
+    before, far = (F.greatest(F.col("span.start") - reach, F.lit(0)) for reach in (REACH, SURROUNDINGS))
     near = found.select(
         text_key(F.col("body")).alias("text_key"), F.col("span.start").alias("start"), F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
         F.substring("body", before + 1, F.col("span.start") - before).alias("left"),
-        F.substring("body", F.col("span.end") + 1, F.lit(REACH)).alias("right"))
+        F.substring("body", F.col("span.end") + 1, F.lit(REACH)).alias("right"),
+        _side(F.substring("body", far + 1, F.col("span.start") - far)).alias("before"),
+        _side(F.substring("body", F.col("span.end") + 1, F.lit(SURROUNDINGS))).alias("after"))
     whole_left, whole_right = F.regexp_replace("left", f"^{WORD_CLASS}+", ""), F.regexp_replace("right", f"{WORD_CLASS}+$", "")
-    near = near.select("entity", "text_key", "start", F.xxhash64("left", "right").alias("place"), F.explode(F.array_distinct(F.concat(
+    near = near.select("entity", "text_key", "start", "before", "after", F.explode(F.array_distinct(F.concat(
         words(whole_left), words(whole_right)))).alias("term"))
     # A place in a text is there once for each document with that text.
-    places = near.groupBy("entity", "term", "text_key", "place", "start").agg(F.count("*").alias("copies")).checkpoint()
+    places = near.groupBy("entity", "term", "text_key", "before", "after", "start").agg(F.count("*").alias("copies")).checkpoint()
     together = (places.groupBy("entity", "term", "text_key").agg(F.max("copies").alias("copies"))
                 .groupBy("entity", "term").agg(F.sum("copies").alias("together")))
-    pairs = places.groupBy("entity", "term").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= surroundings)
-    pairs = pairs.join(together, ["entity", "term"]).groupBy("term").agg(F.max("together").alias("together"))
+    pairs = places.groupBy("entity", "term").agg(*[F.count_distinct(name).alias(name) for name in ("text_key", "before", "after")])
+    smoothed = F.col("together") * (1 - F.pow(F.lit(0.5), F.least("text_key", "before", "after")))
+    pairs = pairs.join(together, ["entity", "term"]).groupBy("term").agg(F.max(smoothed).alias("together"))
     # The texts that hold a term near any entity are fewer than all that hold it: common words are out already.
     seen = places.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("seen"))
-    candidates = pairs.join(seen, "term").where(F.col("together") >= threshold * F.col("seen")).drop("seen").checkpoint()
+    candidates = pairs.join(seen, "term").where(F.col("together") > threshold * F.col("seen")).drop("seen").checkpoint()
     every = texts.select(F.explode(F.array_distinct(words(F.col("body")))).alias("term"))
     totals = every.join(_broadcast_if_small(candidates), "term").groupBy("term", "together").agg(F.count("*").alias("total"))
-    return totals.where(F.col("together") >= threshold * F.col("total")).select("term").checkpoint()
+    return totals.where(F.col("together") > threshold * F.col("total")).select("term").checkpoint()
+
+
+def _side(text: Column) -> Column:
+    """What tells one side of an entity from others; a side without words is told apart by its text."""
+    return F.when(text.rlike(WORD_CLASS), F.xxhash64(text)).otherwise(F.xxhash64("body"))
 
 
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -180,3 +180,12 @@ def test_a_text_that_repeats_an_address_counts_once(spark):
     rows = [(0, repeated)] + [(i, f"the gearbox number {i}") for i in range(1, 10)]
     clean = {r.doc_id: r.text for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert clean[3] == "the gearbox number 3" and "gearbox <EMAIL>" in clean[0]
+
+
+def test_a_name_beside_an_address_in_few_texts_is_replaced_unless_they_are_copies(spark):
+    # Invented names and addresses.
+    rows = [(i, f"a{i} wrote Zorblax joe@x.example b{i}") for i in range(2)]
+    rows += [(10 + i, f"a{10 + i} wrote Quimby ann@y.example in the same passage") for i in range(2)]
+    rows += [(20 + i, "they wrote in the same passage") for i in range(9)]
+    clean = {r.doc_id: r.text for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (clean[1], clean[11]) == ("a1 wrote <TERM> <EMAIL> b1", "a11 wrote Quimby <EMAIL> in the same passage")
