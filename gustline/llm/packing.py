@@ -28,6 +28,8 @@ from gustline.llm.text import read_table
 CAPACITY, END_TOKEN = 1024, 2
 #: Groups that the pieces of one length are dealt to while they are numbered.
 DEALS = 1024
+#: Texts of more characters go to ByteBpe, which gives the same ids: a pattern matcher's stack doesn't hold very long runs of white space.
+LONG_TEXT = 200_000
 #: How the public byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RUN = np.dtype([(name, np.int64) for name in ("length", "rank", "per_sequence", "sequence", "offset")])
@@ -43,12 +45,16 @@ def _encoding(content: bytes):
 def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_token: int = END_TOKEN,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of each document's ids, cut into pieces of `capacity`; the first may be shorter."""
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_TEXT:
+            return vocabulary.bpe().encode([text])[0]
+        return _encoding(vocabulary.content()).encode_to_numpy(text, disallowed_special=())
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary.content()).encode_to_numpy
         for batch in batches:
             rows, starts, lengths, checks = [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), np.uint32(end_token)).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_token).astype("<u4")
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for a, b in zip(bounds, bounds[1:]):
                     rows.append(row)

@@ -8,6 +8,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -74,6 +75,19 @@ def test_layout_is_gapless_and_holds_every_token(spark, odd):
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all() and sequence.length.sum() <= 1024
 
 
+def test_very_long_runs_pack_with_the_ids_of_byte_bpe(spark):
+    texts = [" " * 2_000_000, "a\n" + "\n" * 2_000_000 + "b", "ab" * 500_000, None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    layout = packing.pack_documents(table).toPandas().sort_values(["doc_id", "piece"])
+    encoder = bpe.ByteBpe(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes())
+    for i, text in enumerate(texts):
+        ids = np.append(encoder.encode([text or ""])[0], packing.END_TOKEN).astype("<u4")
+        pieces = layout[layout.doc_id == i]
+        assert pieces.length.sum() == len(ids)
+        assert [zlib.crc32(ids[a:a + n]) for a, n in zip(pieces.start, pieces.length)] == pieces.ids_crc32.tolist()
+    assert packing.pack_documents(table.limit(0)).count() == 0
+
+
 def test_quality_scores_of_held_out_documents(spark, sf01):
     scored = quality_knn.score_quality(spark, sf01).toPandas()
     held_out = scored.merge(read_table(spark, sf01, "labels").toPandas(), on="doc_id").query("held_out")
