@@ -57,10 +57,18 @@ def shared_digests(documents: DataFrame, id_column: str = "doc_id", text_column:
     first = (rows.where(F.col("id").eqNullSafe(F.col("last_id"))).groupBy("digest").agg(F.min("body").alias("first_body")))
     rows = rows.join(shared.select("digest", "cell").join(first, "digest"), ["digest", "cell"]).withColumn(
         "group", F.when(F.col("body") != F.col("first_body"), F.col("body"))).drop("first_body", "last_id")
-    sizes = rows.groupBy("digest", "group", "cell").agg(F.count("*").alias("n"), F.max("id").alias("keep_id"))
-    sizes = sizes.groupBy("digest", "group").agg(F.sum("n").alias("group_size"), F.max("keep_id").alias("keep_id"))
-    same = F.col("rows.group").eqNullSafe(F.col("sizes.group")) & (F.col("rows.digest") == F.col("sizes.digest"))
-    return shared, rows.alias("rows").join(sizes.alias("sizes"), same).select("rows.*", "keep_id", "group_size")
+    parts = rows.groupBy("digest", "group", "cell").agg(F.count("*").alias("n"), F.max("id").alias("keep_id"))
+    sizes = parts.groupBy("digest", "group").agg(F.sum("n").alias("group_size"), F.max("keep_id").alias("keep_id"))
+    # The size of a group goes to its cells first, so that the rows of a very large group stay spread over them.
+    sizes = _join_same(parts.select("digest", "group", "cell"), sizes, ["digest", "group"])
+    return shared, _join_same(rows, sizes, ["digest", "group", "cell"])
+
+
+def _join_same(rows: DataFrame, others: DataFrame, names: list[str]) -> DataFrame:
+    """Join on columns of equal names, where nulls are equal."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
+    added = [f"others.{name}" for name in others.columns if name not in names]
+    return rows.alias("rows").join(others.alias("others"), same).select("rows.*", *added)
 
 
 def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

@@ -51,6 +51,22 @@ def test_texts_that_share_a_digest_are_told_apart(spark, folder):
     assert sorted(weak, key=str) == sorted(exact, key=str)
 
 
+def test_a_hot_group_is_spread_over_partitions(spark):
+    table = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "the same").otherwise(F.concat(
+        F.lit("pair "), F.floor(F.col("id") / 4).cast("string"))).alias("text")).repartition(8)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        _, rows = exact_dedup.shared_digests(table)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
 def test_one_row_stays_of_equal_texts(spark):
     kept = exact_dedup.drop_exact_copies(odd_rows(spark))
     assert kept.columns == ["doc_id", "text", "id", "row", "n_words"]
