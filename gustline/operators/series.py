@@ -24,6 +24,21 @@ def _running(keys, order, descending=False, include_current=True):
     return Window.partitionBy(*keys).orderBy(o).rowsBetween(Window.unboundedPreceding, end)
 
 
+def add_positions(df: DataFrame, keys: Sequence[str], time: str, position: str = "_i", size: str = "_n") -> DataFrame:
+    """Add each row's place in its series, from 0, and the series' number of rows, without a task per series.
+
+    Rows are counted by day first; a row's place is that of its day plus its rank within the day.
+    """
+    day = [*keys, "_day"]
+    dated = df.withColumn("_day", F.to_date(time))
+    series_days = Window.partitionBy(*keys)
+    days = (dated.groupBy(*day).agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_before", F.sum("_rows").over(series_days.orderBy("_day")) - F.col("_rows"))
+            .withColumn(size, F.sum("_rows").over(series_days)).drop("_rows"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*day).orderBy(time)) - 1
+    return dated.join(days, day).withColumn(position, place).drop("_day", "_before")
+
+
 def last_before(c: str, keys, order, include_current=True) -> Column:
     """Last non-NULL value at (or strictly before) each row."""
     return F.last(F.col(c), ignorenulls=True).over(_running(keys, order, False, include_current))

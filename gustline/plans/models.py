@@ -10,6 +10,7 @@ iterative fit would otherwise replay.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -42,36 +43,59 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def save_model(spark: SparkSession, store: str, model: PipelineModel, meta: dict,
+def claim_number(spark: SparkSession, folder: str) -> int:
+    """The next free number under ``folder``, claimed by renaming a folder to it.
+
+    A folder that holds a file can't be replaced by a rename, so of two saves at once one finds its own
+    file there and the other goes on to the next number.
+    """
+    jvm = spark.sparkContext._jvm
+    new_path, token = jvm.org.apache.hadoop.fs.Path, uuid.uuid4().hex
+    parent, draft = new_path(folder), new_path(f"{folder}/_{token}")
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(parent)
+    taken = [f.getPath().getName() for f in fs.listStatus(parent)]
+    number = 1 + max((int(name) for name in taken if name.isdigit()), default=0)
+    while True:
+        place = new_path(parent, str(number))
+        if not fs.exists(place):
+            if not fs.exists(draft):
+                fs.create(new_path(draft, token)).close()
+            fs.rename(draft, place)
+            if fs.exists(new_path(place, token)):
+                return number
+        number += 1
+
+
+def save_model(spark: SparkSession, store: str, model: PipelineModel | None, meta: dict,
                side_tables: dict[str, DataFrame]) -> str:
-    """Save a model with its side tables under the store and add it to the manifest."""
+    """Save a model with its side tables under the store and add it to the manifest.
+
+    A model that is a table itself comes as one of the side tables.
+    """
     path = tables.run_dir(f"{store}/{meta['label']}/{meta['market']}/{meta['task']}/{meta['area']}/{meta['version']}")
-    model.write().save(f"{path}/model")
+    if model is not None:
+        model.write().save(f"{path}/model")
     for name, df in side_tables.items():
         df.write.parquet(f"{path}/{name}")
-    from gustline.streaming.latest import path_exists
-
-    seq = 1
-    if path_exists(spark, f"{store}/manifest"):
-        seq = (spark.read.option("mergeSchema", "true").parquet(f"{store}/manifest").count()) + 1
     row = {**{k: meta[k] for k in MANIFEST_COLUMNS if k != "path"}, "path": path}
-    spark.createDataFrame([(*[row[c] for c in MANIFEST_COLUMNS], seq)],
+    spark.createDataFrame([(*[row[c] for c in MANIFEST_COLUMNS], claim_number(spark, f"{store}/saves"))],
                           "label string, market string, task string, area string, version string, path string, "
                           "feature_width int, n_train bigint, saved_seq bigint") \
         .write.mode("append").parquet(f"{store}/manifest")
     return path
 
 
-def load_model(spark: SparkSession, store: str, label: str, market: str, task: str, area: str,
+def find_model(spark: SparkSession, store: str, label: str, market: str, task: str, area: str,
                version: str | None = None, strict: bool = False):
-    """(model, manifest row) of the exact ``version`` or, unless ``strict``, the newest match.
+    """The manifest row of the exact ``version`` or, unless ``strict``, of the newest match; None without any.
 
-    Among saves of one version the latest save wins. Returns (None, None) when nothing matches.
+    Among saves of one version the latest save wins.
     """
     from gustline.streaming.latest import path_exists
 
     if not path_exists(spark, f"{store}/manifest"):
-        return None, None
+        return None
     m = spark.read.option("mergeSchema", "true").parquet(f"{store}/manifest").where(
         (F.col("label") == label) & (F.col("market") == market) & (F.col("task") == task) & (F.col("area") == area))
     if version is not None:
@@ -79,14 +103,24 @@ def load_model(spark: SparkSession, store: str, label: str, market: str, task: s
         if strict or exact.limit(1).count():
             m = exact
     row = m.orderBy(F.col("version").desc(), F.col("saved_seq").desc_nulls_last()).limit(1).collect()
-    if not row:
-        return None, None
-    return PipelineModel.load(f"{row[0]['path']}/model"), row[0]
+    return row[0] if row else None
+
+
+def load_model(spark: SparkSession, store: str, label: str, market: str, task: str, area: str,
+               version: str | None = None, strict: bool = False):
+    """(model, manifest row) as :func:`find_model` picks it, or (None, None)."""
+    row = find_model(spark, store, label, market, task, area, version, strict)
+    return (PipelineModel.load(f"{row['path']}/model"), row) if row else (None, None)
+
+
+def saved_table(spark: SparkSession, meta, name: str) -> DataFrame:
+    """A table saved beside a model, such as its graph or its scalers."""
+    return spark.read.parquet(f"{meta['path']}/{name}")
 
 
 def side_table(spark: SparkSession, meta, name: str, column: str) -> list:
     """A list saved beside a model, such as its cities or its features, in the saved order."""
-    return [r[column] for r in spark.read.parquet(f"{meta['path']}/{name}").orderBy("position").collect()]
+    return [r[column] for r in saved_table(spark, meta, name).orderBy("position").collect()]
 
 
 def model_features(spark: SparkSession, data_dir: str, area: str, cities: Sequence[str], features: Sequence[str], start, end) -> DataFrame:
@@ -119,20 +153,22 @@ def _gbt(max_iter: int = 100, max_depth: int = 5, step: float = 0.1, subsample:
 
 def mark_early_stop(df: DataFrame, share: float = 0.1, key: str = "area") -> DataFrame:
     """``_es``: the last ``share`` of the training rows by time, used only to stop boosting."""
-    w = Window.partitionBy(key).orderBy("date_time")
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return df.withColumn("_es", (F.row_number().over(w) - 1) >= n - F.floor(n * share))
+    placed = series.add_positions(df, [key], "date_time")
+    return placed.withColumn("_es", F.col("_i") >= F.col("_n") - F.floor(F.col("_n") * share)).drop("_i", "_n")
 
 
 def sample_weights(df: DataFrame, key: str = "area") -> DataFrame:
     """Recency weight (rising over the latest 30% to 2, mean 1) times the output band weight."""
-    w = Window.partitionBy(key).orderBy("date_time")
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    p = F.when(n > 1, (F.row_number().over(w) - 1) / (n - 1)).otherwise(F.lit(0.0))
+    placed = series.add_positions(df, [key], "date_time")
+    p = F.when(F.col("_n") > 1, F.col("_i") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     raw = 1 + F.least(F.greatest((p - 0.7) / 0.3, F.lit(0.0)), F.lit(1.0))
-    staged = df.withColumn("_raw", raw)
-    rec = F.col("_raw") / F.avg("_raw").over(Window.partitionBy(key))
-    return staged.withColumn("weight", rec * band_weight(F.col("label"))).drop("_raw")
+    mean = placed.groupBy(key).agg(F.avg(raw).alias("_mean"))
+    return placed.join(mean, key).withColumn("weight", raw / F.col("_mean") * band_weight(F.col("label"))).drop("_i", "_n", "_mean")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal training rows to all cores, so that a fit has as many tasks, however few files the rows were read from."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "date_time")
 
 
 def accuracy_col(actual: str = "label", pred: str = "prediction") -> F.Column:
@@ -182,7 +218,7 @@ def train_power_model(spark: SparkSession, data_dir: str, area: str | None = Non
     store = model_store(spark, data_dir, model_dir)
     rows = feats.join(lab, ["area", "date_time"]).where(day_range_filter("date_time", start_date, end_date))
     rows = materialise(spark, time_split(rows), f"{store}/_rows/{target}/{a}")
-    train = mark_early_stop(sample_weights(rows.where(~F.col("is_valid"))))
+    train = spread(mark_early_stop(sample_weights(rows.where(~F.col("is_valid")))))
     valid = rows.where(F.col("is_valid"))
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
                                 _gbt(max_iter, max_depth)])

@@ -3,11 +3,15 @@ the model store."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from gustline.plans import models, trees
+from gustline.operators.boosting import Settings, fit_forests
+from gustline.plans import explain, features, models, trees
 from gustline.plans.features import area_cities
 from gustline.sources import tables
 
@@ -57,20 +61,89 @@ def meta_area(spark, data_dir):
     return tables.market(spark, data_dir).agg(F.min("area")).first()[0]
 
 
-def test_trees_beat_mean_and_tuning_law(spark, sf01, tmp_path):
-    held = trees.fit_boosted_trees(spark, sf01, model_dir=str(tmp_path / "t"), settings=trees.QUICK_TREES).collect()
-    rows, _ = trees.hourly_rows(spark, sf01, held[0]["area"], "wind")
-    train_mean = rows.where(F.col("date_time") < min(r["date_time"] for r in held)).agg(F.avg("label")).first()[0]
-    mae = sum(abs(r["prediction"] - r["actual"]) for r in held) / len(held)
-    assert mae < sum(abs(train_mean - r["actual"]) for r in held) / len(held)
-    t = trees.tune_model(spark, sf01, max_trials=4, defaults=trees.QUICK_TREES).first()
-    assert t["best_score"] <= t["default_score"] and t["n_trials"] == 4
+@pytest.fixture(scope="module")
+def two_areas(spark, sf01, tmp_path_factory):
+    """A made-up copy of the tables with a second area, which has one city less and twice the output."""
+    folder = tmp_path_factory.mktemp("two_areas")
+    for name in ("city_info", "holiday_calendar", "capacity_month"):
+        (folder / f"{name}.parquet").symlink_to(f"{sf01}/{name}.parquet")
+    weather, market = tables.read_table(spark, sf01, "weather_forecast"), tables.market(spark, sf01)
+    gone = area_cities(spark, sf01, meta_area(spark, sf01))[0]
+    second = weather.where(F.col("city") != gone).withColumns({
+        "province": F.lit("Second"), "city": F.concat(F.lit("2 "), "city"), "station_code": F.concat(F.lit("2"), "station_code")})
+    weather.unionByName(second).write.parquet(str(folder / "weather_forecast.parquet"))
+    twice = market.withColumns({"area": F.lit("Second"), "doc_id": F.reverse("doc_id"),
+                                "value": (F.expr("try_cast(value AS double)") * 2).cast("string")})
+    market.unionByName(twice).write.parquet(str(folder / "market_value.parquet"))
+    return str(folder)
+
+
+QUICK_TREES = Settings(trees=40, depth=5, rate=0.1)
+
+
+def test_trees_of_all_areas_beat_the_mean_and_are_explained(spark, two_areas, tmp_path):
+    store = str(tmp_path / "t")
+    held = trees.fit_boosted_trees(spark, two_areas, model_dir=store, settings=QUICK_TREES).toPandas()
+    rows, _ = trees.hourly_rows(spark, two_areas, None, "wind")
+    labels = rows.select("area", "date_time", "label").toPandas()
+    assert held.area.nunique() == 2
+    for area, found in held.groupby("area"):
+        known = labels[labels.area == area]
+        mean = known[known.date_time < found.date_time.min()].label.mean()
+        assert len(found) == len(known) // 5
+        assert (found.prediction - found.actual).abs().mean() < (mean - found.actual).abs().mean()
+    for job in (explain.permutation_importance, explain.ablation_importance, explain.combine_importance):
+        ranked = job(spark, two_areas, model_dir=store).toPandas()
+        n = ranked.groupby("area").feature.nunique()
+        assert n["Second"] == n.drop("Second").item() - len(tables.MODEL_MEASURES)
+        assert sorted(ranked[ranked.area == "Second"]["rank"]) == list(range(1, n["Second"] + 1))
+    rolled = explain.importance_rollup(spark, two_areas, model_dir=store).toPandas()
+    assert set(rolled[(rolled.level == "measure_city") & (rolled.area == "Second")].city.str[:2]) == {"2 "}
+
+
+def test_a_feature_that_equals_the_label_ranks_first(spark):
+    rows = spark.range(400).select(F.lit("a").alias("area"), F.timestamp_seconds(F.col("id") * 3600).alias("date_time"),
+                                   (F.col("id") * 37 % 400 * 10.0).alias("label")).withColumn(
+        "x", F.array(F.rand(1), F.col("label"), F.rand(2), F.lit(0.0)))
+    forests = fit_forests(rows.withColumnRenamed("label", "y"), ["area"], [QUICK_TREES])
+    found = explain.feature_errors(explain.with_stand_ins(rows, block_rows=150), forests).collect()
+    rises = {(r.stand_in, r.k): r.rise for r in found}
+    assert len(rises) == 5 * 4
+    for stand_in in range(5):
+        assert max(range(4), key=lambda k: rises[stand_in, k]) == 1 and rises[stand_in, 1] > 3 * found[0].plain
+        assert rises[stand_in, 3] == 0
+
+
+def test_tuning_keeps_the_best_of_all_trials(spark, two_areas):
+    found = trees.tune_model(spark, two_areas, max_trials=4, defaults=QUICK_TREES).collect()
+    assert len(found) == 2
+    for row in found:
+        assert row["best_score"] <= row["default_score"] and (row["n_trials"], row["metric"]) == (4, "mape")
+
+
+def test_feature_table_of_two_areas(spark, two_areas):
+    rows = features.build_feature_table(spark, two_areas).toPandas().set_index(["area", "date_time"])
+    first = next(a for a in rows.index.levels[0] if a != "Second")
+    last = max(int(c.split("__c")[1]) for c in rows.columns if c.startswith("windspeed_100m__c"))
+    one, two = rows.loc[first].sort_index(), rows.loc["Second"].sort_index()
+    assert len(one) == len(two) and (two[f"windspeed_100m__c{last}"] == 0).all()
+    assert np.allclose(two["windspeed_100m__c0"], one["windspeed_100m__c1"])
+    assert np.allclose(one["wind_difference__c0"], one["windspeed_100m__c0"] - one["windspeed_100m__c1"])
+    assert np.allclose(one["cloud_x_radiation__c0"], one["cloudcover__c0"] * one["shortwave_radiation_instant__c0"])
+    assert np.allclose(one["heat_excess__c0"], (one["temperature_2m__c0"] - 25).clip(lower=0))
+    assert one.label.notna().any() and two.label.notna().any()
+
+
+def test_two_saves_at_once_get_different_numbers(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        numbers = list(pool.map(lambda _: models.claim_number(spark, str(tmp_path / "saves")), range(24)))
+    assert sorted(numbers) == list(range(1, 25))
 
 
 def test_search_tries_the_defaults_first_and_many_others():
     trials = trees.draw_settings(trees.DEFAULT_TREES, 300)
     assert len(trials) == 300 and trials[0] == trees.DEFAULT_TREES
-    assert len({tuple(t.values()) for t in trials}) > 250
+    assert len(set(trials)) > 250
     assert trials == trees.draw_settings(trees.DEFAULT_TREES, 300)
 
 
@@ -95,4 +168,4 @@ def test_model_features_keep_their_city_columns(spark, sf01, tmp_path):
 def test_model_store_round_trip(spark, sf01):
     rows = trees.save_load_model(spark, sf01).collect()
     assert {r["loaded_version"] for r in rows} == {"v1", "v2"}
-    assert all(r["same_predictions"] for r in rows)
+    assert all(r["same_predictions"] and r["same_tables"] for r in rows)
