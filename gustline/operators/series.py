@@ -36,7 +36,48 @@ def add_positions(df: DataFrame, keys: Sequence[str], time: str, position: str =
             .withColumn("_before", F.sum("_rows").over(series_days.orderBy("_day")) - F.col("_rows"))
             .withColumn(size, F.sum("_rows").over(series_days)).drop("_rows"))
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*day).orderBy(time)) - 1
-    return dated.join(days, day).withColumn(position, place).drop("_day", "_before")
+    return _join_same(dated, days, day).withColumn(position, place).drop("_day", "_before")
+
+
+def _join_same(rows: DataFrame, others: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the columns of ``others`` to rows with the same ``names``, where NULLs are the same too."""
+    found = others.withColumnsRenamed({name: f"_of_{name}" for name in names})
+    same = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in names]
+    return rows.join(found, same).drop(*[f"_of_{name}" for name in names])
+
+
+def _point(position: str | Column, value: str | Column) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value.isNotNull(), F.struct((F.col(position) if isinstance(position, str) else position).alias("p"), value.alias("v")))
+
+
+def _points_by_block(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block_days: int) -> DataFrame:
+    """Add ``_pos``, and for each column the last known point up to the row (``_b_``) and the next one from it on (``_a_``).
+
+    Series are cut into blocks of days. A first pass reduces each block to its number of rows and its
+    first and last known points; these few rows carry positions and values from block to block.
+    """
+    block = [*keys, "_block"]
+    days = F.datediff(F.to_date(order), F.lit("2000-01-01").cast("date"))
+    staged = df.withColumn("_block", F.floor(days / block_days)).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*block).orderBy(order)).cast("long"))
+    edges = staged.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"), *[
+        edge(_point("_r", c)).alias(f"_{name}_{c}") for c in columns for name, edge in (("first", F.min), ("last", F.max))])
+    edges = edges.withColumn("_before", F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("_rows")).drop("_rows")
+
+    def shifted(point: Column) -> Column:
+        return _point(point["p"] + F.col("_before"), point["v"])
+
+    earlier = {f"_last_{c}": F.last(shifted(F.col(f"_last_{c}")), ignorenulls=True).over(_running(keys, "_block", False, False)) for c in columns}
+    later = {f"_first_{c}": F.last(shifted(F.col(f"_first_{c}")), ignorenulls=True).over(_running(keys, "_block", True, False)) for c in columns}
+    rows = _join_same(staged, edges.withColumns(earlier | later), block)
+    inside = {}
+    for c in columns:
+        known = _point("_r", c)
+        inside[f"_b_{c}"] = F.coalesce(shifted(F.last(known, ignorenulls=True).over(_running(block, order))), F.col(f"_last_{c}"))
+        inside[f"_a_{c}"] = F.coalesce(shifted(F.last(known, ignorenulls=True).over(_running(block, order, True))), F.col(f"_first_{c}"))
+    return rows.withColumns(inside).withColumn("_pos", F.col("_r") + F.col("_before")).drop(
+        "_block", "_r", "_before", *earlier, *later)
 
 
 def last_before(c: str, keys, order, include_current=True) -> Column:
@@ -50,28 +91,35 @@ def first_after(c: str, keys, order, include_current=True) -> Column:
 
 
 def fill_edges(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str],
-               default: float | None = 0.0) -> DataFrame:
-    """Fill NULLs forward, then backward, then with ``default``."""
-    repl = {c: F.coalesce(F.col(c), last_before(c, keys, order), first_after(c, keys, order),
-                          F.lit(default).cast("double")) for c in columns}
-    return df.withColumns(repl)
+               default: float | None = 0.0, block_days: int | None = None) -> DataFrame:
+    """Fill NULLs forward, then backward, then with ``default``.
+
+    With ``block_days`` a series is filled in blocks of so many days, so that no task holds all of it.
+    """
+    last = F.lit(default).cast("double")
+    if block_days is None:
+        return df.withColumns({c: F.coalesce(F.col(c), last_before(c, keys, order), first_after(c, keys, order), last) for c in columns})
+    staged = _points_by_block(df, keys, order, columns, block_days)
+    filled = staged.withColumns({c: F.coalesce(F.col(c), F.col(f"_b_{c}")["v"], F.col(f"_a_{c}")["v"], last) for c in columns})
+    return filled.select(*df.columns)
 
 
 def interpolate_by_position(df: DataFrame, keys: Sequence[str], order: str,
-                            columns: Sequence[str]) -> DataFrame:
+                            columns: Sequence[str], block_days: int | None = None) -> DataFrame:
     """Linear interpolation over row position inside each series.
 
     NULLs between two values are linear in row number; leading NULLs stay NULL; trailing NULLs
-    take the last value.
+    take the last value. ``block_days`` as in :func:`fill_edges`.
     """
-    pos = F.row_number().over(_asc(keys, order))
-    staged = df.withColumn("_pos", pos)
-    anchors = {}
-    for c in columns:
-        point = F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
-        anchors[f"_b_{c}"] = F.last(point, ignorenulls=True).over(_running(keys, order))
-        anchors[f"_a_{c}"] = F.last(point, ignorenulls=True).over(_running(keys, order, True))
-    staged = staged.withColumns(anchors)
+    if block_days is None:
+        staged = df.withColumn("_pos", F.row_number().over(_asc(keys, order)))
+        anchors = {}
+        for c in columns:
+            anchors[f"_b_{c}"] = F.last(_point("_pos", c), ignorenulls=True).over(_running(keys, order))
+            anchors[f"_a_{c}"] = F.last(_point("_pos", c), ignorenulls=True).over(_running(keys, order, True))
+        staged = staged.withColumns(anchors)
+    else:
+        staged = _points_by_block(df, keys, order, columns, block_days)
     outs = {}
     for c in columns:
         b, a = F.col(f"_b_{c}"), F.col(f"_a_{c}")
@@ -79,14 +127,28 @@ def interpolate_by_position(df: DataFrame, keys: Sequence[str], order: str,
                    .when(b.isNull(), F.lit(None).cast("double"))
                    .when(a.isNull(), b["v"])
                    .otherwise(b["v"] + (a["v"] - b["v"]) * (F.col("_pos") - b["p"]) / (a["p"] - b["p"])))
-    return staged.withColumns(outs).drop("_pos", *anchors.keys())
+    return staged.withColumns(outs).select(*df.columns)
 
 
 def add_lags(df: DataFrame, keys: Sequence[str], order: str, column: str,
-             lags: Sequence[int], prefix: str = "lag_") -> DataFrame:
-    """``lag_k`` = the value ``k`` rows earlier in the series, all in one projection."""
-    w = _asc(keys, order)
-    return df.withColumns({f"{prefix}{k}": F.lag(column, k).over(w) for k in lags})
+             lags: Sequence[int], prefix: str = "lag_", block_rows: int | None = None) -> DataFrame:
+    """``lag_k`` = the value ``k`` rows earlier in the series, all in one projection.
+
+    With ``block_rows`` a series is cut into blocks of so many rows (the longest lag at least). The
+    last rows of a block also go to the next one, so that no task holds a whole series.
+    """
+    if block_rows is None:
+        w = _asc(keys, order)
+        return df.withColumns({f"{prefix}{k}": F.lag(column, k).over(w) for k in lags})
+    size, margin = max(block_rows, *lags), max(lags)
+    placed = add_positions(df, keys, order, "_p", "_s").withColumn("_own", F.floor(F.col("_p") / size))
+    own = F.struct(F.col("_own").alias("_block"), F.lit(False).alias("_guest"))
+    guest = F.struct((F.col("_own") + 1).alias("_block"), F.lit(True).alias("_guest"))
+    sent = placed.select("*", F.inline(F.when(F.col("_p") % size >= size - margin, F.array(own, guest)).otherwise(F.array(own))))
+    w = Window.partitionBy(*keys, "_block").orderBy("_p")
+    lagged = sent.withColumns({f"{prefix}{k}": F.lag(column, k).over(w) for k in lags}).where("NOT _guest")
+    return lagged.select(*df.columns, *[f"{prefix}{k}" for k in lags])
+
 
 
 def deaccumulate(df: DataFrame, keys: Sequence[str], order: str, column: str,
