@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustline.sources.documents import aggregate
 from gustline.operators.versions import newest
 
 
@@ -38,15 +39,15 @@ def read_sql(spark: SparkSession, url: str, table_or_query: str, properties: dic
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json",
                    where: Column | None = None, columns: Sequence[str] | None = None,
-                   options: dict | None = None) -> DataFrame:
+                   options: dict | None = None, stages: Sequence[dict] = ()) -> DataFrame:
     """A document collection (JSON lines by default, or a connector ``fmt``) with an explicit
-    schema, a filter and a projection; aggregation pipelines become DataFrame calls."""
+    schema, a filter, a projection and aggregation stages (see :mod:`gustline.sources.documents`)."""
     df = spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
     if where is not None:
         df = df.where(where)
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return aggregate(df, stages)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None,
