@@ -5,7 +5,7 @@ match nothing. Text in elements that are not shown (head, scripts, styles, `hidd
 so on) is left out; navigation and advertisements are visible and stay. Paragraphs are set apart by a
 blank line, list items get a bullet or number, and the cells of a table column are padded to one width.
 
-A null page gives an empty text. Broken markup never fails: what cannot be a tag is text.
+A null page gives an empty text, and repeated rows stay separate. Broken markup never fails: what cannot be a tag is text.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hid
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: Columns wider than this are not padded, so that one long cell does not widen every row.
 WIDEST_COLUMN = 60
+#: Rows that a cell with rowspan=0 spans: all that are left.
+MAX_ROWS = 65_534
 
 
 class _Canvas:
@@ -74,7 +76,8 @@ class _Page(HTMLParser):
         self.counts: Counter[str] = Counter()
         self.unseen = self.preformatted = 0
         self.canvases = [_Canvas()]
-        self.tables: list[list[list[tuple[list[str], int]]]] = []
+        self.tables: list[list[list[tuple[list[str], int, int]]]] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,7 +105,7 @@ class _Page(HTMLParser):
             self.tables[-1].append([])
         elif tag in ("li", "td", "th"):
             self.canvases.append(_Canvas())
-            self.span = min(_number(values.get("colspan"), 1), 100)
+            self.spans.append((min(max(_number(values.get("colspan"), 1), 1), 100), _number(values.get("rowspan"), 1) or MAX_ROWS))
 
     handle_startendtag = handle_starttag
 
@@ -147,11 +150,11 @@ class _Page(HTMLParser):
         tag, hides = self.open.pop()
         self.counts[tag] -= 1
         if tag in ("li", "td", "th"):
-            lines = self.canvases.pop().lines()
+            lines, spans = self.canvases.pop().lines(), self.spans.pop()
             if tag == "li":
                 self._item(lines)
             else:
-                self._cell(lines)
+                self._cell(lines, *spans)
         elif tag in ("ul", "ol"):
             self.lists.pop()
         elif tag == "table":
@@ -170,32 +173,37 @@ class _Page(HTMLParser):
         if lines:
             self.canvases[-1].items.append([mark + lines[0], *[" " * len(mark) * bool(line) + line for line in lines[1:]]])
 
-    def _cell(self, lines: list[str]) -> None:
+    def _cell(self, lines: list[str], columns: int, rows: int) -> None:
         if not self.tables:
             self.canvases[-1].items.append(lines)
             return
         if not self.tables[-1]:
             self.tables[-1].append([])
-        self.tables[-1][-1].append((lines, self.span))
+        self.tables[-1][-1].append((lines, columns, rows))
 
 
 def _number(text: str | None, default: int) -> int:
     return int(text) if text and re.fullmatch(r"[0-9]{1,6}", text) else default
 
 
-def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """The lines of a table; a cell that spans columns starts in the first of them."""
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """The lines of a table from (lines, columns, rows) of its cells; a cell that spans several starts in the first of them."""
     widths: dict[int, int] = {}
-    placed = []
+    placed, covered = [], {}  # covered: columns that cells from above still reach into, with the rows left
     for row in rows:
-        column, cells = 0, []
-        for lines, span in row:
+        column, cells, below = 0, [], {c: left - 1 for c, left in covered.items() if left > 1}
+        for lines, columns, height in row:
+            while column in covered:
+                column += 1
             cells.append((column, lines))
-            if span == 1:
+            if columns == 1:
                 width = max(map(len, lines), default=0)
                 widths[column] = max(widths.get(column, 0), width if width <= WIDEST_COLUMN else 0)
-            column += max(span, 1)
+            if height > 1:
+                below |= dict.fromkeys(range(column, column + columns), height - 1)
+            column += columns
         placed.append(cells)
+        covered = below
     out = []
     for cells in placed:
         for i in range(max((len(lines) for _, lines in cells), default=0)):

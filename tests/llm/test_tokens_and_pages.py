@@ -105,6 +105,58 @@ def test_page_layout():
     assert [render(text) for text in ("", "<", "</p>x", "<div>" * 5000 + "x")] == ["", "<", "x", "x"]
 
 
+def test_cells_that_span_columns_and_rows():
+    page = """<table><tr><td colspan=2>wide<ul><li>x</ul><td>end<tr><td>left<td>next<td>c</table>"""
+    assert render(page) == "wide        end\n- x\nleft  next  c"
+    page = "<table><tr><td rowspan=2>tall<td>1<td>2<tr><td>3<td>4<tr><td>low<td>5<td>6</table>"
+    assert render(page) == "tall  1  2\n      3  4\nlow   5  6"
+    assert render("<table><tr><td rowspan=0>all<td>1<tr><td>2<tr><td>3</table>") == "all  1\n     2\n     3"
+
+
+def test_decisions_reach_aliases_over_links_that_are_not_crawled(spark):
+    def page(i, url, href):
+        return i, url, f'<link rel="canonical" href="{href}">'
+
+    rows = [page(1, "http://a.test/x", "https://www.b.net/y/"), page(2, "http://c.test/x", "//b.net/z"), page(3, "http://www.d.net/dir/p", "q.html"),
+            page(4, "http://e.test/dir/p?a=1&b=2", "http://f.test/"), page(5, "http://g.test/", "http://e.test/dir/p?a=1&amp;b=2"),
+            page(6, "http://f.test", "http://h.example.com/de/1"), page(7, "http://i.test/", "http://["), page(8, "http://i.test/", "http://[")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(list(url_rules.RULES.items()), "rule string, decision string")
+    judged = url_rules.judge_addresses(pages, rules, url_rules.page_links(pages)).select("row.page_id", "verdict").collect()
+    assert dict(map(tuple, judged)) == {i: "allow" if i > 6 else "block" for i in range(1, 9)} and len(judged) == 8
+
+
+def test_verdicts_match_a_plain_search_on_random_links(spark):
+    rng = random.Random(8)
+    hosts = ["a.test", "b.net", "c.example.com", "example.net", "x.org", "d.test"]
+    urls = [f"http://{host}/{path}{i}" for host in hosts for path in ("en/", "de/", "fr/", "") for i in range(4)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(45)]
+    crawled = rng.sample(urls, 50) + [urls[0]] * 20
+
+    def rule(url: str) -> str | None:
+        host, path = url.removeprefix("http://").split("/", 1)
+        fits = [r for r in url_rules.RULES if f".{host}".endswith("." + r.split("/", 1)[0]) and path.startswith(r.split("/", 1)[1])]
+        return max(fits, key=len, default=None)
+
+    def verdict(url: str) -> str:
+        if rule(url):
+            return url_rules.RULES[rule(url)]
+        reached, todo = {url}, [url]
+        while todo:
+            at = todo.pop()
+            new = {b for a, b in links if a == at} | {a for a, b in links if b == at}
+            todo += new - reached
+            reached |= new
+        return min((url_rules.RULES[rule(other)] for other in reached if rule(other)), default="allow")
+
+    pages = spark.createDataFrame(list(enumerate(crawled)), "rule int, url string")
+    rules = spark.createDataFrame(list(url_rules.RULES.items()), "rule string, decision string")
+    judged = url_rules.judge_addresses(pages, rules, spark.createDataFrame(links, "source string, target string"))
+    found = sorted(map(tuple, judged.select("row.rule", "rule", "verdict").collect()))
+    assert found == [(i, rule(url), verdict(url)) for i, url in enumerate(crawled)]
+    assert url_rules.judge_addresses(pages.limit(0), rules, spark.createDataFrame([], "source string, target string")).count() == 0
+
+
 def test_rules_and_aliases(spark):
     pages = [(1, "http://a.shop.test/x", '<link rel="canonical" href="https://www.b.net/y/">'),
              (2, "https://b.net/y", "<meta http-equiv=refresh content='0; url=/z'>"), (3, "http://b.net/z?utm_source=q", None),
