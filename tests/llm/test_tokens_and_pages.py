@@ -96,6 +96,42 @@ def test_quality_scores_of_held_out_documents(spark, sf01):
     assert quality_knn.features("").sum() == 0
 
 
+def made_up_texts(n: int) -> tuple[list[str], np.ndarray]:
+    """Sentences of one shape, made up for the tests, whose label shows in their wording only."""
+    rng, good, bad = random.Random(5), ["solar", "plant", "opens", "north", "winds"], ["cheap", "pills", "click", "prize", "bonus"]
+    labels = np.array([i % 2 for i in range(n)])
+    return [" ".join(rng.choices(good if label else bad, k=12)) for label in labels], labels
+
+
+def test_quality_tells_wording_apart_where_the_shape_is_equal():
+    texts, labels = made_up_texts(300)
+    rows = np.stack([quality_knn.features(text) for text in texts])
+    assert (rows[:, :quality_knn.SHAPE_FEATURES] == rows[0, :quality_knn.SHAPE_FEATURES]).mean() > 0.99
+    votes = quality_knn.NeighbourVotes(rows[:200], labels[:200])
+    assert ((votes.score(rows[200:]) >= 0.5) == labels[200:]).all()
+
+
+def test_quality_scores_equal_a_plain_vote():
+    texts, labels = made_up_texts(120)
+    texts[40:60] = texts[20:40]  # equal texts with their own labels: ties
+    rows = np.stack([quality_knn.features(text) for text in [*texts, "", "Zwölf!", "x " * 100_000]])
+    votes = quality_knn.NeighbourVotes(rows[:100], labels[:100])
+    vectors = votes.project(rows).astype(float)
+    for vector, score in zip(vectors[100:], votes.score(rows[100:])):
+        similar = [max(float(vector @ other), 0.0) for other in vectors[:100]]
+        least = sorted(similar)[-quality_knn.NEIGHBOURS]
+        voters = [(value ** 4, label) for value, label in zip(similar, labels) if value >= least - 1e-6]
+        total = sum(weight for weight, _ in voters)
+        assert score == pytest.approx(sum(weight * label for weight, label in voters) / total if total else votes.prior, abs=1e-3)
+
+
+def test_quality_scores_without_labels_or_documents(spark):
+    documents = spark.createDataFrame([(1, "some words"), (2, None), (2, None)], "doc_id long, text string")
+    votes = quality_knn.fit_votes(documents, spark.createDataFrame([(1, None)], "doc_id long, label int"))
+    assert [row[0] for row in documents.select(quality_knn.score_texts(spark, votes, documents.text)).collect()] == [0.5] * 3
+    assert documents.limit(0).select(quality_knn.score_texts(spark, votes, documents.text)).count() == 0
+
+
 def test_page_layout():
     page = """<title>unseen</title><h1>Head  line</h1>intro <b>bold</b><p>one<p>two<br>three<div style="display: none">x</div>
     <ul><li>a<li>b<ol start=3><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>apples<td>12</table><pre>
