@@ -1,6 +1,6 @@
 """Personal data: finds e-mail, IP, card and phone numbers, and the terms that give their owners away.
 
-A term discloses an entity (one e-mail address, one number) when most documents that hold the term hold
+A term is a word without the punctuation around it. It discloses an entity (one e-mail address, one number) when most documents that hold the term hold
 the entity next to it: seeing the term then tells nearly as much as seeing the entity. Co-occurrence is
 counted over all documents: in how many the term stands within `REACH` characters of the
 entity, however often, and in how many it occurs at all. The share is smoothed by how
@@ -8,7 +8,7 @@ many independent surroundings bear it out, each of which halves the doubt, so th
 for a term that stands nowhere else. Copies of one passage, also if changed on one side of the entity, are one
 surrounding. Terms above the threshold are replaced wherever they occur.
 
-Null texts count as empty. Positions are code points, ends exclusive. Everything is a DataFrame expression.
+Null texts count as empty, and repeated rows as documents of their own. Positions are code points, ends exclusive. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.text import WORD_CLASS, read_table, text_or_empty, words
+from gustline.llm.text import WORD_CLASS, read_table, text_or_empty
 
 #: Pattern of each kind, in the order of reports. A match starts where the previous one ended or where its
 #: first run of characters starts, which finds the same matches as trying every character, in linear time.
@@ -31,6 +31,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?
 #: Characters around an entity in which terms count as near; the least share of a term's documents that must hold
 #: the entity near it, exclusive; characters on each side that tell surroundings apart; and how many rows may be broadcast.
 REACH, DISCLOSURE, SURROUNDINGS, BROADCAST_ROWS = 60, 0.5, 240, 100_000
+#: A word from its first letter or digit to its last.
+TERM = rf"[\p{{L}}\p{{N}}](?:{WORD_CLASS}*[\p{{L}}\p{{N}}\p{{M}}])?"
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -76,6 +78,11 @@ def entity_spans(text: Column) -> Column:
         for kind, pattern in PATTERNS.items()])
 
 
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+
+
 def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
     """The terms whose presence reveals a protected entity, one row each."""
     texts = documents.select(text_or_empty(text_column).alias("body"))
@@ -83,13 +90,14 @@ def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold:
     before, far = (F.greatest(F.col("span.start") - reach, F.lit(0)) for reach in (REACH, SURROUNDINGS))
     near = found.select(
         text_key(F.col("body")).alias("text_key"), F.col("span.start").alias("start"), F.expr("substring(body, span.start + 1, span.end - span.start)").alias("entity"),
-        F.substring("body", before + 1, F.col("span.start") - before).alias("left"),
-        F.substring("body", F.col("span.end") + 1, F.lit(REACH)).alias("right"),
+        F.concat(F.when(before == 0, " ").otherwise(""), F.substring("body", before + 1, F.col("span.start") - before)).alias("left"),
+        F.concat(F.substring("body", F.col("span.end") + 1, F.lit(REACH)), F.when(
+            F.length("body") <= F.col("span.end") + REACH, " ").otherwise("")).alias("right"),
         _side(F.substring("body", far + 1, F.col("span.start") - far)).alias("before"),
         _side(F.substring("body", F.col("span.end") + 1, F.lit(SURROUNDINGS))).alias("after"))
-    whole_left, whole_right = F.regexp_replace("left", f"^{WORD_CLASS}+", ""), F.regexp_replace("right", f"{WORD_CLASS}+$", "")
-    near = near.select("entity", "text_key", "start", "before", "after", F.explode(F.array_distinct(F.concat(
-        words(whole_left), words(whole_right)))).alias("term"))
+    # Words that the window cuts, and what the entity is part of, aren't words of the text.
+    left, right = (F.regexp_replace(side, f"^{WORD_CLASS}+|{WORD_CLASS}+$", "") for side in ("left", "right"))
+    near = near.select("entity", "text_key", "start", "before", "after", F.explode(terms_of(F.concat_ws(" ", left, right))).alias("term"))
     # A place in a text is there once for each document with that text.
     places = near.groupBy("entity", "term", "text_key", "before", "after", "start").agg(F.count("*").alias("copies")).checkpoint()
     together = (places.groupBy("entity", "term", "text_key").agg(F.max("copies").alias("copies"))
@@ -100,7 +108,7 @@ def disclosing_terms(documents: DataFrame, text_column: str = "text", threshold:
     # The texts that hold a term near any entity are fewer than all that hold it: common words are out already.
     seen = places.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("seen"))
     candidates = pairs.join(seen, "term").where(F.col("together") > threshold * F.col("seen")).drop("seen").checkpoint()
-    every = texts.select(F.explode(F.array_distinct(words(F.col("body")))).alias("term"))
+    every = texts.select(F.explode(terms_of(F.col("body"))).alias("term"))
     totals = every.join(_broadcast_if_small(candidates), "term").groupBy("term", "together").agg(F.count("*").alias("total"))
     return totals.where(F.col("together") > threshold * F.col("total")).select("term").checkpoint()
 
@@ -117,7 +125,7 @@ def _broadcast_if_small(rows: DataFrame) -> DataFrame:
 def terms_by_text(documents: DataFrame, terms: DataFrame, text_column: str = "text") -> DataFrame:
     """(text_key, terms) of the texts that hold any of the terms, marked for broadcast if they are few."""
     text = text_or_empty(text_column)
-    every = documents.select(text_key(text).alias("text_key"), F.explode(F.array_distinct(words(text))).alias("term"))
+    every = documents.select(text_key(text).alias("text_key"), F.explode(terms_of(text)).alias("term"))
     held = every.join(_broadcast_if_small(terms), "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     return _broadcast_if_small(held.checkpoint())
 
@@ -133,7 +141,7 @@ def find_private(documents: DataFrame, text_column: str = "text") -> DataFrame:
     text = text_or_empty(F.col("row")[text_column])
     rows = documents.select(F.struct("*").alias("row")).withColumn("text_key", text_key(text)).join(held, "text_key", "left")
     added = F.when(F.col("terms").isNotNull(), find_spans(
-        text, "term", f"{WORD_CLASS}+", lambda match: F.array_contains("terms", match)))
+        text, "term", TERM, lambda match: F.array_contains("terms", match)))
     return rows.select("row", entity_spans(text).alias("base"), F.coalesce(added, F.array().cast(f"array<{SPAN}>")).alias("added"))
 
 
@@ -168,6 +176,6 @@ def redact_documents(documents: DataFrame, text_column: str = "text") -> DataFra
     for kind, pattern in PATTERNS.items():
         replaced = _replace(F.col("body"), kind, pattern, lambda match, kind=kind: _is_valid(kind, match))
         rows = rows.withColumn("body", F.when(F.col("body").rlike(HINTS[kind]), replaced).otherwise(F.col("body")))
-    without_terms = _replace(F.col("body"), "term", f"{WORD_CLASS}+", lambda match: F.array_contains("terms", match))
+    without_terms = _replace(F.col("body"), "term", TERM, lambda match: F.array_contains("terms", match))
     rows = rows.withColumn("body", F.when(F.col("terms").isNotNull(), without_terms).otherwise(F.col("body")))
     return rows.select(*[(F.col("body") if name == text_column else F.col("row")[name]).alias(name) for name in documents.columns])

@@ -205,3 +205,15 @@ def test_a_name_beside_an_address_in_few_texts_is_replaced_unless_they_are_copie
     rows += [(20 + i, "they wrote in the same passage") for i in range(9)]
     clean = {r.doc_id: r.text for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (clean[1], clean[11]) == ("a1 wrote <TERM> <EMAIL> b1", "a11 wrote Quimby <EMAIL> in the same passage")
+
+
+def test_terms_are_words_without_the_punctuation_around_them(spark):
+    # Invented names and addresses.
+    rows = [(i, f"a{i} (Zorblax), joe@x.example b{i}") for i in range(4)]
+    rows += [(10, "ask 'Zorblax', or Zorblax-Hill"), (11, "Mail: none"), (12, "!" * 200_000 + "Zorblax" + "." * 200_000)]
+    rows += [(20 + i, f"b{i} Mail:ann{i}@y.example c{i}") for i in range(4)]
+    clean = {r.doc_id: r.text for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1] == "a1 (<TERM>), <EMAIL> b1"
+    assert (clean[10], clean[11]) == ("ask '<TERM>', or Zorblax-Hill", "Mail: none")
+    assert clean[12] == "!" * 200_000 + "<TERM>" + "." * 200_000 and clean[21] == "b1 Mail:<EMAIL> c1"
+    assert pii.redact_documents(odd_rows(spark).limit(0)).count() == 0
