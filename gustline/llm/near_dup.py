@@ -7,7 +7,8 @@ are compared exhaustively; several independent trees make up for paths on which
 descend on more paths, as many as it takes for a pair to meet as surely at any depth as after the first
 levels. A large node that this doesn't make easier to compare, because its documents are too alike, stays.
 
-Comparing signatures in the nodes gives clusters that hold every likely link. Only then are the full sets
+Comparing signatures in the nodes gives clusters that hold every likely link: a pair right at the threshold is missed
+about once in 10,000 times by its signatures, and as rarely because it parts in every tree, unless others connect it. Only then are the full sets
 of clustered documents brought together, once each, and links confirmed on them. A cluster too large for
 one task is confirmed node by node instead, so no task holds many more than `NODE_ROWS` sets. The large nodes
 that stay are dealt to parts; all documents of a node that these leave unconnected then meet in pairs of
@@ -35,6 +36,8 @@ from gustline.llm.text import read_table
 #: Independent trees; levels that every document descends before nodes are counted; rows of a node that are
 #: compared in one task; the most pairs that a node's children may have, as a share of its own; rows sent to every executor.
 TREES, FIRST_LEVELS, NODE_ROWS, WORTHWHILE, BROADCAST_ROWS = 8, 2, 4096, 0.8, 500_000
+#: Standard errors by which signatures may fall short of the threshold: for a likely link, and for a pair whose full sets decide.
+LIKELY_ERRORS, CONFIRM_ERRORS = 4, 6
 
 
 def _parting(parted: float, similarity: float, share: float) -> float:
@@ -274,13 +277,14 @@ def near_components(documents: DataFrame, words: int = 5, similarity: float = 0.
     """(id, n_shingles, component_id) of each row; component_id is the smallest id that links can reach.
 
     Two documents are linked if their sets of `words`-word shingles have a Jaccard similarity of at least
-    `similarity` (compared in whole percent). Signatures may fall three standard errors short of it.
+    `similarity` (compared in whole percent).
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     every = shingle_sets(texts, words).checkpoint()
     firsts = (every.where("set_id IS NOT NULL AND id IS NOT NULL").groupBy("set_id")
               .agg(F.min("id").alias("id"), F.min("signature").alias("signature")).checkpoint())
-    least = similarity - 3 * math.sqrt(similarity * (1 - similarity) / MINHASHES)
+    error = math.sqrt(similarity * (1 - similarity) / MINHASHES)
+    least, least_confirmed = similarity - LIKELY_ERRORS * error, similarity - CONFIRM_ERRORS * error
     members, alike = tree_nodes(firsts, similarity, trees, node_rows)
     if alike is not None:
         members = members.unionByName(_parts_of_alike(alike, node_rows)).checkpoint()
@@ -290,12 +294,12 @@ def near_components(documents: DataFrame, words: int = 5, similarity: float = 0.
     whole = clusters.where(F.col("n") <= node_rows).select("id", F.col("component").alias("block"))
     parts = members.join(clusters.where(F.col("n") > node_rows).select("id", "component"), "id").select(
         "id", F.xxhash64("node", "component").alias("block"))
-    links = _confirmed_links(texts, whole.unionByName(parts).checkpoint(), words, similarity, least)
+    links = _confirmed_links(texts, whole.unionByName(parts).checkpoint(), words, similarity, least_confirmed)
     components = connected_components(links).toDF("id", "component")
     if alike is not None:
         components = components.checkpoint()
         apart = _alike_across(_pairs_of_parts(alike, components, node_rows), firsts, least).checkpoint()
-        more = _confirmed_links(texts, apart, words, similarity, least)
+        more = _confirmed_links(texts, apart, words, similarity, least_confirmed)
         components = connected_components(more.unionByName(components.toDF("a", "b"))).toDF("id", "component")
     components = components.withColumnRenamed("id", "first_id")
     found = firsts.select("set_id", F.col("id").alias("first_id")).join(components, "first_id", "left").select(
