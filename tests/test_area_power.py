@@ -80,6 +80,21 @@ def test_long_term_profile_follows_its_weather(spark, tmp_path):
         long_term.forecast_long_term(spark, str(tmp_path), run_date="2024-06-01")
 
 
+def test_long_term_profile_from_saved_models(spark, tmp_path):
+    made_up_outlook(spark, str(tmp_path), [1, 2, 3])
+    trained = long_term.forecast_long_term(spark, str(tmp_path), run_date="2024-01-20", out_dir=str(tmp_path / "first")).collect()
+    spark.read.parquet(f"{tmp_path}/market_value.parquet").limit(1).write.parquet(f"{tmp_path}/one_label/market_value.parquet")
+    for name in ("weather_outlook", "capacity_month"):
+        spark.read.parquet(f"{tmp_path}/{name}.parquet").write.parquet(f"{tmp_path}/one_label/{name}.parquet")
+    again = long_term.forecast_long_term(spark, str(tmp_path / "one_label"), run_date="2024-01-20", out_dir=str(tmp_path / "second"),
+                                         model_dir=str(tmp_path / "first")).collect()
+    assert len(again) == 96 and not (tmp_path / "second" / "models").exists()
+    assert {r["slot"]: r["prediction"] for r in again} == pytest.approx({r["slot"]: r["prediction"] for r in trained})
+    long_term.term_names(spark).limit(3).write.parquet(str(tmp_path / "other" / "feature_order"))
+    with pytest.raises(ValueError, match="other features"):
+        long_term.forecast_long_term(spark, str(tmp_path), run_date="2024-01-20", model_dir=str(tmp_path / "other"))
+
+
 def test_long_term_backtest(spark, sf01):
     rows = long_term.backtest_long_term(spark, sf01).collect()
     per_issue = {}
