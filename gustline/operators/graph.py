@@ -121,65 +121,82 @@ def correlation_edges(nodes: DataFrame, corr: DataFrame, has_data: DataFrame, th
     return edges.unionByName(loops)
 
 
-def softmax_attention(node_x: DataFrame, edges: DataFrame, w: Sequence[Sequence[Sequence[float]]],
-                      b: Sequence[Sequence[float]], a_src: Sequence[Sequence[float]],
-                      a_dst: Sequence[Sequence[float]], layer_norm: bool = True, slope: float = 0.2,
-                      eps: float = 1e-5) -> tuple[DataFrame, DataFrame]:
-    """One graph-attention layer with given parameters, per time and head.
-
-    ``node_x``: (province, time, node, x array). For head k: h = W_k x + b_k;
-    score(i, j) = LeakyReLU(a_src_k·h_i + a_dst_k·h_j) + weight(j → i); α = softmax over the
-    neighbours j of i; out_i = Σ_j α_ij h_j; heads are concatenated and, optionally,
-    layer-normalised. Returns (mixed node features, attention coefficients).
+def _attention_layer(w, b, a_src, a_dst, layer_norm: bool, slope: float, eps: float):
+    """A function from batches of hours to batches of mixed nodes and attention shares."""
+    w, b, a_src, a_dst = (np.asarray(p, dtype=float) for p in (w, b, a_src, a_dst))
+
+    def one_hour(nodes, x, src, dst, weight):
+        place = {name: i for i, name in enumerate(nodes) if name is not None}
+        links = [(place[s], place[d], v, s, d) for s, d, v in zip(src, dst, weight) if s in place and d in place]
+        if not links:
+            return [], [], [], [], [], []
+        j, i = np.array([e[0] for e in links]), np.array([e[1] for e in links])
+        h = np.einsum("koi,ni->kno", w, np.stack(x)) + b[:, None, :]
+        raw = np.einsum("kno,ko->kn", h, a_src)[:, i] + np.einsum("kno,ko->kn", h, a_dst)[:, j]
+        score = np.where(raw > 0, raw, raw * slope) + np.array([e[2] for e in links])
+        heads, every = len(w), slice(None)
+        top = np.full((heads, len(nodes)), -np.inf)
+        np.maximum.at(top, (every, i), score)
+        share = np.exp(score - top[:, i])
+        total = np.zeros((heads, len(nodes)))
+        np.add.at(total, (every, i), share)
+        alpha = share / total[:, i]
+        mixing = np.zeros((heads, len(nodes), len(nodes)))
+        np.add.at(mixing, (every, i, j), alpha)
+        reached = np.unique(i)
+        out = (mixing @ h).transpose(1, 0, 2).reshape(len(nodes), -1)[reached]
+        if layer_norm:
+            out = (out - out.mean(axis=1, keepdims=True)) / np.sqrt(out.var(axis=1, keepdims=True) + eps)
+        return ([nodes[k] for k in reached], out.tolist(), [e[3] for e in links], [e[4] for e in links],
+                [e[2] for e in links], alpha.tolist())
+
+    def attend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            mixed = [one_hour(*row) for row in zip(batch["nodes"], batch["x"], batch["src"], batch["dst"], batch["weight"])]
+            columns = list(zip(*mixed)) if mixed else [[]] * 6
+            yield pd.DataFrame({"province": batch["province"], "time": batch["time"],
+                                **{n: pd.Series(list(c), index=batch.index, dtype=object)
+                                   for n, c in zip(("nodes", "out", "src", "dst", "weight", "alpha"), columns)}})
+    return attend
+
+
+def attend_by_hour(node_x: DataFrame, edges: DataFrame, w: Sequence[Sequence[Sequence[float]]],
+                   b: Sequence[Sequence[float]], a_src: Sequence[Sequence[float]],
+                   a_dst: Sequence[Sequence[float]], layer_norm: bool = True, slope: float = 0.2,
+                   eps: float = 1e-5) -> DataFrame:
+    """One graph-attention layer with given parameters, as one row per province and time.
+
+    ``node_x``: (province, time, node, x array); ``edges``: (province, src, dst, weight). For head
+    k: h = W_k x + b_k; score(i, j) = LeakyReLU(a_src_k·h_i + a_dst_k·h_j) + weight(j → i);
+    α = softmax over the neighbours j of i that have a row at that time; out_i = Σ_j α_ij h_j; heads
+    are concatenated and, optionally, layer-normalised.
+
+    A province's nodes and links meet as arrays, so only node rows are shuffled, never a row per
+    link and time. Result: ``nodes`` and their ``out`` vectors; ``src``, ``dst`` and ``weight`` of
+    each link; ``alpha``, an array over the links per head. Nodes without a neighbour are left out.
     """
-    heads = len(w)
-
-    def lit_matrix(m):
-        return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in m])
-
-    rows = []
-    for k in range(heads):
-        wk = lit_matrix(w[k])
-        bk = F.array(*[F.lit(float(v)) for v in b[k]])
-        h = F.transform(F.arrays_zip(wk.alias("r"), bk.alias("c")),
-                        lambda rc: F.aggregate(F.zip_with(rc["r"], F.col("x"), lambda p, q: p * q),
-                                               F.lit(0.0), lambda s, v: s + v) + rc["c"])
-        rows.append(F.struct(F.lit(k).alias("head"), h.alias("h")))
-    hx = node_x.select("province", "time", "node", F.explode(F.array(*rows)).alias("_hh")) \
-        .select("province", "time", "node", "_hh.head", "_hh.h")
-    asrc = F.array(*[F.array(*[F.lit(float(v)) for v in a_src[k]]) for k in range(heads)])
-    adst = F.array(*[F.array(*[F.lit(float(v)) for v in a_dst[k]]) for k in range(heads)])
-
-    def dot(arr, vec):
-        return F.aggregate(F.zip_with(arr, vec, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
-
-    scored = hx.select("*", dot(F.col("h"), F.element_at(asrc, F.col("head") + 1)).alias("_s"),
-                       dot(F.col("h"), F.element_at(adst, F.col("head") + 1)).alias("_t"))
-    tgt = scored.select("province", "time", F.col("node").alias("dst"), "head", F.col("_s").alias("_si"))
-    src = scored.select("province", "time", F.col("node").alias("src"), "head", F.col("_t").alias("_tj"),
-                        F.col("h").alias("_hj"))
-    e = edges.select("province", "src", "dst", "weight")
-    j = tgt.join(e, ["province", "dst"]).join(src, ["province", "time", "head", "src"])
-    raw = F.col("_si") + F.col("_tj")
-    score = F.when(raw > 0, raw).otherwise(raw * slope) + F.col("weight")
-    grp = Window.partitionBy("province", "time", "head", "dst")
-    att = j.withColumn("_score", score).withColumn("_m", F.max("_score").over(grp)) \
-        .withColumn("_e", F.exp(F.col("_score") - F.col("_m"))) \
-        .withColumn("alpha", F.col("_e") / F.sum("_e").over(grp))
-    coeffs = att.select("province", "time", "head", "src", "dst", "weight", "alpha")
-    mixed = att.groupBy("province", "time", "head", "dst").agg(
-        F.collect_list(F.struct("alpha", "_hj")).alias("_parts"))
-    dim = len(b[0])
-    zero = F.array_repeat(F.lit(0.0), dim)
-    summed = mixed.select("province", "time", "head", F.col("dst").alias("node"), F.aggregate(
-        "_parts", zero, lambda acc, p: F.zip_with(acc, p["_hj"], lambda u, v: u + p["alpha"] * v)).alias("_o"))
-    cat = summed.groupBy("province", "time", "node").agg(
-        F.array_sort(F.collect_list(F.struct("head", "_o"))).alias("_heads"))
-    flat = cat.select("province", "time", "node", F.flatten(F.transform("_heads", lambda s: s["_o"])).alias("out"))
-    if layer_norm:
-        mean = F.aggregate("out", F.lit(0.0), lambda s, v: s + v) / F.size("out")
-        flat = flat.withColumn("_mu", mean)
-        var = F.aggregate(F.transform("out", lambda v: (v - F.col("_mu")) * (v - F.col("_mu"))),
-                          F.lit(0.0), lambda s, v: s + v) / F.size("out")
-        flat = flat.withColumn("out", F.transform("out", lambda v: (v - F.col("_mu")) / F.sqrt(var + eps))).drop("_mu")
-    return flat, coeffs
+    node = F.struct("node", F.col("x").cast("array<double>").alias("x"))
+    hours = node_x.groupBy("province", "time").agg(F.array_sort(F.collect_list(node)).alias("_n"))
+    links = edges.groupBy("province").agg(F.array_sort(F.collect_list(F.struct("dst", "src", "weight"))).alias("_e"))
+    laid = hours.join(links, "province").select(
+        "province", "time", F.col("_n.node").alias("nodes"), F.col("_n.x").alias("x"), F.col("_e.src").alias("src"),
+        F.col("_e.dst").alias("dst"), F.col("_e.weight").alias("weight"))
+    time = laid.schema["time"].dataType.simpleString()
+    return laid.mapInPandas(
+        _attention_layer(w, b, a_src, a_dst, layer_norm, slope, eps),
+        f"province string, time {time}, nodes array<string>, out array<array<double>>, src array<string>, "
+        "dst array<string>, weight array<double>, alpha array<array<double>>")
+
+
+def mixed_nodes(attended: DataFrame) -> DataFrame:
+    """(province, time, node, out) from :func:`attend_by_hour`."""
+    pairs = F.explode(F.arrays_zip(F.col("nodes").alias("node"), F.col("out").alias("out")))
+    return attended.select("province", "time", pairs.alias("_p")).select("province", "time", "_p.node", "_p.out")
+
+
+def attention_shares(attended: DataFrame) -> DataFrame:
+    """(province, time, head, src, dst, weight, alpha) from :func:`attend_by_hour`, for aggregates that follow at once."""
+    heads = attended.select("province", "time", "src", "dst", "weight", F.posexplode("alpha").alias("head", "_a"))
+    link = F.arrays_zip(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("weight").alias("weight"),
+                        F.col("_a").alias("alpha"))
+    return heads.select("province", "time", "head", F.inline(link))

@@ -106,9 +106,7 @@ def graph_attention(spark: SparkSession, data_dir: str, params=None, layer_norm:
     dim = len(CITY_FEATURES) + len(REGION_FEATURES) + len(GLOBAL_FEATURES)
     w, b, a_src, a_dst = params if params is not None else _identity_params(dim)
     edges = correlation_graph(spark, data_dir)
-    mixed, _ = g.softmax_attention(nodes.select("province", "time", "node", "x"), edges, w, b, a_src, a_dst,
-                                   layer_norm=layer_norm)
-    return mixed
+    return g.mixed_nodes(g.attend_by_hour(nodes, edges, w, b, a_src, a_dst, layer_norm=layer_norm))
 
 
 def attention_by_site(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
@@ -118,8 +116,8 @@ def attention_by_site(spark: SparkSession, data_dir: str, params=None) -> DataFr
     dim = len(CITY_FEATURES) + len(REGION_FEATURES) + len(GLOBAL_FEATURES)
     w, b, a_src, a_dst = params if params is not None else _identity_params(dim)
     edges = correlation_graph(spark, data_dir)
-    _, coeffs = g.softmax_attention(nodes.select("province", "time", "node", "x"), edges, w, b, a_src, a_dst)
-    pair = coeffs.groupBy("province", "src", "dst").agg(F.avg("alpha").alias("attention"),
+    shares = g.attention_shares(g.attend_by_hour(nodes, edges, w, b, a_src, a_dst))
+    pair = shares.groupBy("province", "src", "dst").agg(F.avg("alpha").alias("attention"),
                                                         F.first("weight").alias("edge_weight"))
     per_src = pair.groupBy("province", "src").agg(
         F.avg("attention").alias("src_mean"), F.max("attention").alias("src_max"),
