@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.operators.quantiles import exact_quantiles
+
 SERIES_KEY = ["market", "measure", "area"]
 
 
@@ -46,9 +48,11 @@ def power_coefficient(usable: DataFrame, key: str = "area", exact: bool = True,
     percentile whose rank error is about 1 / ``accuracy`` of the row count.
     """
     ratio = F.col("value") / F.pow(F.col("v"), 3)
-    med = F.median(ratio) if exact else F.percentile_approx(ratio, 0.5, accuracy)
-    return usable.groupBy(key).agg(F.count(F.lit(1)).alias("n_usable"), med.alias("_k")) \
-        .select(key, "n_usable", F.when(F.col("n_usable") >= min_rows, F.col("_k")).alias("k"))
+    if exact:
+        fitted = exact_quantiles(usable, [key], ratio, [0.5]).select(key, F.col("n").alias("n_usable"), F.col("quantiles")[0].alias("_k"))
+    else:
+        fitted = usable.groupBy(key).agg(F.count(F.lit(1)).alias("n_usable"), F.percentile_approx(ratio, 0.5, accuracy).alias("_k"))
+    return fitted.select(key, "n_usable", F.when(F.col("n_usable") >= min_rows, F.col("_k")).alias("k"))
 
 
 def usable_for_curve(df: DataFrame, v: str = "v", value: str = "value",

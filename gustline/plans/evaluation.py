@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.timefn import minus_minutes
 from gustline.operators.versions import latest_forecasts
+from gustline.operators.quantiles import exact_quantiles
 from gustline.plans.common import labels
 from gustline.plans.model_prep import band_weight
 from gustline.plans.sqlparts import FORECAST_LATEST, MARKET_PARSED, PAIRS, with_clause
@@ -95,9 +96,11 @@ ERROR_METRICS_SQL = with_clause(PAIRS) + f"SELECT area, target, {METRICS_SQL} FR
 
 
 def _quantile_bins(pairs: DataFrame, exact: bool, accuracy: int = 10000) -> DataFrame:
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
-    pct = F.percentile(F.col("a"), qs) if exact else F.percentile_approx(F.col("a"), qs, accuracy)
-    edges = pairs.groupBy(*SERIES).agg(pct.alias("_edges"))
+    if exact:
+        edges = exact_quantiles(pairs, SERIES, "a", QUANTILES, "_edges").drop("n")
+    else:
+        cuts = F.percentile_approx(F.col("a"), F.array(*[F.lit(q) for q in QUANTILES]), accuracy)
+        edges = pairs.groupBy(*SERIES).agg(cuts.alias("_edges"))
     j = pairs.join(edges, SERIES)
     e = F.col("_edges")
     bin_ = F.when(F.col("a") <= e[1], 1)
@@ -241,10 +244,10 @@ def profile_drift(spark: SparkSession, data_dir: str, split_date=None, lead: int
     tr = F.col("_day") < d
     ta = F.when(tr, F.col("a"))
     sf = F.when(~tr, F.col("f"))
-    pct = F.percentile(ta, F.array(F.lit(0.05), F.lit(0.95)))
+    tails = exact_quantiles(p.where(tr), SERIES, "a", [0.05, 0.95], "_p").drop("n")
     g = p.groupBy(*SERIES).agg(
         F.avg(ta).alias("train_mean"), F.stddev_pop(ta).alias("train_sd"), F.min(ta).alias("train_min"),
-        F.max(ta).alias("train_max"), pct.alias("_p"), F.avg(sf).alias("pred_mean"), F.stddev_pop(sf).alias("pred_sd"))
+        F.max(ta).alias("train_max"), F.avg(sf).alias("pred_mean"), F.stddev_pop(sf).alias("pred_sd")).join(tails, SERIES, "left")
     return g.select(*SERIES, "train_mean", "train_sd", "train_min", "train_max",
                     F.col("_p")[0].alias("train_p05"), F.col("_p")[1].alias("train_p95"), "pred_mean", "pred_sd",
                     (F.col("pred_mean") - F.col("train_mean")).alias("mean_shift"),
