@@ -114,6 +114,23 @@ def test_a_feature_that_equals_the_label_ranks_first(spark):
         assert rises[stand_in, 3] == 0
 
 
+def test_importances_do_not_depend_on_blocks_and_equal_plain_predictions(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 4)).round(2)
+    label = 3000 + 800 * x[:, 0] + 500 * (x[:, 1] > 0) * x[:, 2]
+    others = x[rng.permutation(300)]
+    held = spark.createDataFrame([("a", float(y), own.tolist(), [other.tolist()]) for y, own, other in zip(label, x, others)],
+                                 "area string, label double, x array<double>, others array<array<double>>")
+    forests = fit_forests(held.withColumnRenamed("label", "y"), ["area"], [QUICK_TREES])
+    error = lambda values: (np.abs(forests["a",][0].predict(values) - label) / np.maximum(label, 1000)).mean()
+    for block_rows in (50, 1000):
+        rises = {row.k: row.rise for row in explain.feature_errors(held, forests, block_rows).collect()}
+        for k in range(4):
+            changed = x.copy()
+            changed[:, k] = others[:, k]
+            assert rises[k] == pytest.approx(error(changed) - error(x), abs=1e-9)
+
+
 def test_tuning_keeps_the_best_of_all_trials(spark, two_areas):
     found = trees.tune_model(spark, two_areas, max_trials=4, defaults=QUICK_TREES).collect()
     assert len(found) == 2
