@@ -101,6 +101,16 @@ def test_trees_of_all_areas_beat_the_mean_and_are_explained(spark, two_areas, tm
     assert set(rolled[(rolled.level == "measure_city") & (rolled.area == "Second")].city.str[:2]) == {"2 "}
 
 
+def test_importances_without_a_saved_model_build_the_hourly_rows_once(spark, two_areas, tmp_path, monkeypatch):
+    built, whole = [], trees.hourly_rows
+    monkeypatch.setattr(trees, "hourly_rows", lambda *args: built.append(args) or whole(*args))
+    monkeypatch.setattr(trees.save_hourly_trees, "__defaults__", (QUICK_TREES,))
+    first = explain.permutation_importance(spark, two_areas, model_dir=str(tmp_path)).collect()
+    assert len(built) == 1
+    again = explain.permutation_importance(spark, two_areas, model_dir=str(tmp_path)).collect()
+    assert_same_rows(list(map(tuple, again)), list(map(tuple, first)))
+
+
 def test_a_feature_that_equals_the_label_ranks_first(spark):
     rows = spark.range(400).select(F.lit("a").alias("area"), F.timestamp_seconds(F.col("id") * 3600).alias("date_time"),
                                    (F.col("id") * 37 % 400 * 10.0).alias("label")).withColumn(
